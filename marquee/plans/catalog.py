@@ -249,3 +249,29 @@ def actor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("collaborators"),
         F.sum("weight").alias("shared_titles_total"),
     )
+
+
+def catalog_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned catalog and all nine distinct reports (ten folders).
+
+    Folders go to ``out_dir``, or to a new folder under the checkpoint folder.
+    Returns rows written per report folder.
+    """
+    from marquee.plans.catalog_reports import run_reports
+    from marquee.session import new_run_dir
+    from marquee.sources.tables import read_table
+
+    target = out_dir or new_run_dir(spark, "catalog-reports-out")
+    return run_reports(spark, read_table(spark, data_dir, "listings"), target)
+
+
+def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned catalog as a CSV folder and read it back with its types."""
+    from marquee.session import new_run_dir
+    from marquee.sources.report_csv import read_report_csv
+    from marquee.sources.report_csv import write_report_csv as write_csv
+
+    target = out_dir or new_run_dir(spark, "report-csv")
+    clean = clean_listings(spark, data_dir)
+    write_csv(clean, target)
+    return read_report_csv(spark, target, clean.schema)
