@@ -16,3 +16,16 @@ def desc_nulls_last(c: Column | str) -> Column:
 
 def asc_nulls_last(c: Column | str) -> Column:
     return as_col(c).asc_nulls_last()
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_start_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch at the start of the timestamp's UTC day."""
+    return F.floor(F.unix_micros(as_col(ts)) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
