@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import ship_with_tasks
+
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 HEAVY_COUNTERS = 5_000
@@ -72,3 +74,6 @@ def heavy_hitters(words: DataFrame, n: int = 20, counters: int = HEAVY_COUNTERS)
     )
     merged = summaries.groupBy("word").agg(F.sum("estimate").cast("double").alias("estimated_count"))
     return merged.orderBy(F.col("estimated_count").desc(), F.col("word").asc()).limit(n)
+
+
+ship_with_tasks(__name__)

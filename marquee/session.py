@@ -51,3 +51,48 @@ def _strip_scheme(path: str) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Functions run by ``mapInPandas`` are normally pickled by reference, which
+    needs the package installed on every executor. Registering the module
+    lets a job run from a plain checkout of the library as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders)."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder``; empty when it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library made earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
