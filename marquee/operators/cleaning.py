@@ -79,12 +79,12 @@ def clean_catalog(listings: DataFrame) -> DataFrame:
 
     Fills labels, parses votes, classifies the type from the raw year and the
     filled certificate, then parses the year. Columns come out in catalog order;
-    the load columns pass through when present.
+    any listing column may be left out of the input (row_id, year and
+    certificate are needed), and then is left out of the output.
     """
-    typed = (
-        listings.transform(fill_missing)
-        .transform(parse_votes)
-        .transform(classify_type)
-        .transform(extract_year)
-    )
+    have = set(listings.columns)
+    typed = listings.transform(fill_missing, [c for c in LABEL_COLUMNS if c in have])
+    if "votes" in have:
+        typed = typed.transform(parse_votes)
+    typed = typed.transform(classify_type).transform(extract_year)
     return typed.select(*[c for c in CLEAN_COLUMNS if c in typed.columns])

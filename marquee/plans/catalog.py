@@ -14,33 +14,42 @@ from marquee.operators import cast, cleaning, genres, ranking, reports, words
 from marquee.sources.tables import read_listings
 
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listings, typed and cleaned."""
-    return cleaning.clean_catalog(read_listings(spark, data_dir))
+# Raw columns most reports need; text-heavy columns are read only by the jobs using them.
+CORE_COLUMNS = ("row_id", "title", "year", "certificate", "duration", "genre", "rating", "votes")
+ALL_COLUMNS = None
+
+
+def clean_listings(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = CORE_COLUMNS
+) -> DataFrame:
+    """Distinct listings, typed and cleaned, from the raw ``columns`` (None: all)."""
+    return cleaning.clean_catalog(read_listings(spark, data_dir, columns))
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog: one row per distinct listing, no row dropped."""
-    return clean_listings(spark, data_dir)
+    return clean_listings(spark, data_dir, ALL_COLUMNS)
 
 
 def fill_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_listings(spark, data_dir).select("row_id", *cleaning.LABEL_COLUMNS)
+    raw = read_listings(spark, data_dir, cleaning.LABEL_COLUMNS)
     return cleaning.fill_missing(raw)
 
 
 def parse_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_listings(spark, data_dir).select("row_id", F.col("votes").alias("votes_raw"))
+    raw = read_listings(spark, data_dir, ["votes"]).withColumnRenamed(
+        "votes", "votes_raw"
+    )
     return cleaning.parse_votes(raw, "votes_raw", out="votes")
 
 
 def classify_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_listings(spark, data_dir).select("row_id", "year", "certificate")
+    raw = read_listings(spark, data_dir, ["year", "certificate"])
     return cleaning.classify_type(raw).select("row_id", "type")
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_listings(spark, data_dir).select("row_id", F.col("year").alias("year_raw"))
+    raw = read_listings(spark, data_dir, ["year"]).withColumnRenamed("year", "year_raw")
     return cleaning.extract_year(raw, "year_raw", out="year")
 
 
@@ -63,11 +72,11 @@ def top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.deduplicate_works(clean_listings(spark, data_dir))
+    return ranking.deduplicate_works(clean_listings(spark, data_dir, ALL_COLUMNS))
 
 
 def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hidden_gems(clean_listings(spark, data_dir))
+    return reports.hidden_gems(clean_listings(spark, data_dir, ALL_COLUMNS))
 
 
 def genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,20 +99,20 @@ def type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.tokenize(read_listings(spark, data_dir).select("row_id", "title"))
+    return words.tokenize(read_listings(spark, data_dir, ["title"]))
 
 
 def title_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.content_words(read_listings(spark, data_dir).select("row_id", "title"))
+    return words.content_words(read_listings(spark, data_dir, ["title"]))
 
 
 def title_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent title words, without stop words."""
-    return words.word_frequency(read_listings(spark, data_dir).select("row_id", "title"), n=20)
+    return words.word_frequency(read_listings(spark, data_dir, ["title"]), n=20)
 
 
 def description_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = read_listings(spark, data_dir).select("row_id", "description")
+    listings = read_listings(spark, data_dir, ["description"])
     return words.description_word_frequency(listings, n=100)
 
 
@@ -114,7 +123,7 @@ def top_words_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cast.explode_cast(read_listings(spark, data_dir).select("row_id", "title", "stars"))
+    return cast.explode_cast(read_listings(spark, data_dir, ["title", "stars"]))
 
 
 def distinct_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +137,7 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of actors credited on a common title, with the number of shared titles."""
-    listings = read_listings(spark, data_dir).select("row_id", "title", "stars")
+    listings = read_listings(spark, data_dir, ["title", "stars"])
     return cast.actor_collaborations(listings)
 
 
@@ -200,7 +209,7 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: titles, listings, rated listings, mean rating and year span."""
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
     credits = cast.explode_cast(clean.select("row_id", "title", "stars")).select(
         "row_id", "actor"
     ).distinct()
@@ -218,7 +227,7 @@ def actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten actors with the most distinct titles in each genre."""
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
     g = genres.explode_genres(clean).select("row_id", "genre", "title")
     credits = cast.explode_cast(clean.select("row_id", "title", "stars")).select(
         "row_id", "actor"
@@ -272,6 +281,6 @@ def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     from marquee.sources.report_csv import write_report_csv as write_csv
 
     target = out_dir or new_run_dir(spark, "report-csv")
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, ALL_COLUMNS)
     write_csv(clean, target)
     return read_report_csv(spark, target, clean.schema)

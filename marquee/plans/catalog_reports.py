@@ -27,9 +27,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import cast, cleaning, genres, ranking, reports, words
-from marquee.session import new_run_dir
+from marquee.session import delete_own, new_run_dir
 from marquee.sources.report_csv import READ_OPTIONS, write_report_csv
-from marquee.sources.tables import read_listings
 
 REPORTS = (
     "task1_cleaned_data",
@@ -50,13 +49,6 @@ PARALLEL_REPORTS = frozenset(
 )
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def count_report_rows(spark: SparkSession, path: str) -> int:
     """Data rows of a written report folder, header excluded."""
     return spark.read.options(**READ_OPTIONS).csv(path).count()
@@ -80,9 +72,8 @@ def run_reports(
 
     stage = new_run_dir(spark, "catalog-reports")
     clean_path = os.path.join(stage, "clean_catalog")
-    cleaning.clean_catalog(listings.dropDuplicates(["row_id"])).write.mode("overwrite").parquet(
-        clean_path
-    )
+    # Copies of a listing are equal in every column, so distinct rows are distinct row ids.
+    cleaning.clean_catalog(listings.distinct()).write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
 
     held: list[DataFrame] = []
@@ -135,5 +126,5 @@ def run_reports(
     finally:
         for df in held:
             df.unpersist()
-        _delete(spark, stage)
+        delete_own(spark, stage)
     return spark.createDataFrame(written, "report string, rows bigint")

@@ -14,5 +14,5 @@ def predict_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_genres_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = read_listings(spark, data_dir).select("row_id", "description", "genre")
+    listings = read_listings(spark, data_dir, ["description", "genre"])
     return learn.predict_genres(listings)

@@ -11,7 +11,7 @@ from marquee.operators.cast import explode_cast
 from marquee.operators.genres import explode_genres
 from marquee.operators.ranking import unique_movies_per_genre
 from marquee.operators.words import content_words
-from marquee.plans.catalog import clean_listings
+from marquee.plans.catalog import CORE_COLUMNS, clean_listings
 from marquee.sources.tables import read_listings, read_table, read_vote_snapshots
 
 
@@ -26,12 +26,15 @@ def batch_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_arrivals(raw)
 
 
+ARRIVAL_COLUMNS = ("row_id", "year", "certificate", "scraped_at", "loaded_at")
+
+
 def daily_scrape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrivals.daily_counts(clean_listings(spark, data_dir))
+    return arrivals.daily_counts(clean_listings(spark, data_dir, ARRIVAL_COLUMNS))
 
 
 def late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrivals.late_rows(clean_listings(spark, data_dir))
+    return arrivals.late_rows(clean_listings(spark, data_dir, ARRIVAL_COLUMNS))
 
 
 def typed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def work_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_listings(spark, data_dir)
+    clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
     g = explode_genres(clean).select("row_id", "genre")
     credits = explode_cast(clean.select("row_id", "title", "stars")).select("row_id", "actor")
     est = approx.approx_distinct(g.join(credits, "row_id"), ["genre"], "actor")
@@ -68,7 +71,7 @@ def approx_rating_quantiles_by_genre(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = content_words(read_listings(spark, data_dir).select("row_id", "title"))
+    words = content_words(read_listings(spark, data_dir, ["title"]))
     return approx.heavy_hitters(words, n=20)
 
 

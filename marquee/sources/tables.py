@@ -7,6 +7,7 @@ through whatever the caller selects afterwards.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,16 +36,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Drop re-delivered copies: rows equal in ``key`` are exact copies, keep one.
 
-    Plans as a hash aggregate on the key with a map-side partial step, so the
-    copies are merged before the shuffle.
+    Because copies are equal in every column, a plain ``distinct`` gives the
+    same rows as deduplicating on the key, and plans as a hash aggregate with
+    a map-side partial step (``dropDuplicates`` on the key keeps the first
+    value of each text column, which Spark can only plan as a sort
+    aggregate). Columns the caller does not select are pruned before it.
+    ``key`` names the identifying column(s) for readers of the call site.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    del key
+    return df.distinct()
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw listings: one row per ``row_id``."""
-    return distinct_by_key(read_table(spark, data_dir, "listings"), "row_id")
+def read_listings(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Distinct raw listings, one row per ``row_id``, with ``columns`` (default all).
+
+    The columns are selected before the copies are merged, so the Parquet scan
+    reads only them.
+    """
+    raw = read_table(spark, data_dir, "listings")
+    if columns is not None:
+        raw = raw.select("row_id", *[c for c in columns if c != "row_id"])
+    return distinct_by_key(raw, "row_id")
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +66,5 @@ def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_vote_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw vote snapshots: one row per ``snapshot_id``."""
+    """Distinct raw vote snapshots (all columns): one row per ``snapshot_id``."""
     return distinct_by_key(read_table(spark, data_dir, "vote_snapshots"), "snapshot_id")
