@@ -146,7 +146,7 @@ def genre_year_trends(works: DataFrame) -> DataFrame:
     pieces = (
         explode_genres(works.filter(F.col("year").isNotNull()))
         .select("row_id", "genre", "type", "year", "rating")
-        .dropDuplicates(["row_id", "genre"])
+        .distinct()
     )
     return pieces.groupBy("genre", "type", "year").agg(
         F.count(F.lit(1)).alias("works"),
@@ -262,3 +262,43 @@ def rating_percentiles(movies: DataFrame, group: str = "genre") -> DataFrame:
         q(0.5).alias("p50"),
         q(0.75).alias("p75"),
     )
+
+
+def cross_type_titles(clean: DataFrame) -> DataFrame:
+    """Titles listed both as a movie and as a TV show, with listings and mean rating per side."""
+    is_movie = F.col("type") == MOVIE
+    stats = clean.filter(F.col("title").isNotNull()).groupBy("title").agg(
+        F.count(F.when(is_movie, 1)).alias("movie_listings"),
+        F.count(F.when(~is_movie, 1)).alias("tv_listings"),
+        exact_mean(F.when(is_movie, F.col("rating"))).alias("movie_avg_rating"),
+        exact_mean(F.when(~is_movie, F.col("rating"))).alias("tv_avg_rating"),
+    )
+    return stats.filter((F.col("movie_listings") > 0) & (F.col("tv_listings") > 0))
+
+
+def certificate_spellings(clean: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
+    """Raw certificate spellings grouped under an upper-cased, space-trimmed form.
+
+    Per normalized certificate: how many distinct raw spellings and listings
+    it has, and the most common spelling (ties to the first in code-point
+    order). Missing certificates are left out.
+    """
+    rows = clean.filter(F.col("certificate") != unknown).withColumn(
+        "normalized", F.upper(F.trim(F.col("certificate")))
+    )
+    per_spelling = rows.groupBy("normalized", "certificate").agg(F.count(F.lit(1)).alias("_n"))
+    return per_spelling.groupBy("normalized").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_n").alias("listings"),
+        F.min_by("certificate", F.struct(-F.col("_n"), F.col("certificate"))).alias("most_common"),
+    )
+
+
+def genre_rating_drift(genres: DataFrame) -> DataFrame:
+    """Per genre piece and UTC scrape month of rated listings: listings and mean rating."""
+    month = F.date_format(F.date_from_unix_date(
+        F.floor(F.unix_micros("scraped_at") / F.lit(86_400_000_000)).cast("int")), "yyyy-MM")
+    return genres.groupBy("genre", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        exact_mean("rating").alias("avg_rating"),
+    )

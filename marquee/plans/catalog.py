@@ -284,3 +284,19 @@ def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     clean = clean_listings(spark, data_dir, ALL_COLUMNS)
     write_csv(clean, target)
     return read_report_csv(spark, target, clean.schema)
+
+
+def cross_type_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles listed both as a movie and as a TV show."""
+    return reports.cross_type_titles(clean_listings(spark, data_dir))
+
+
+def certificate_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw certificate spellings grouped under a normalized certificate."""
+    return reports.certificate_spellings(clean_listings(spark, data_dir))
+
+
+def genre_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and mean rating per genre and scrape month."""
+    clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("scraped_at",))
+    return reports.genre_rating_drift(genres.explode_genres(clean))

@@ -267,3 +267,30 @@ FROM (SELECT genre, rating,
              count(*) OVER (PARTITION BY genre) AS n
       FROM unique_movies)
 GROUP BY genre"""
+
+CROSS_TYPE_TITLES_SQL = _with(CLEAN_CTE) + f"""
+SELECT title,
+       count(*) FILTER (WHERE type = 'Movie') AS movie_listings,
+       count(*) FILTER (WHERE type <> 'Movie') AS tv_listings,
+       {_mean("CASE WHEN type = 'Movie' THEN rating END")} AS movie_avg_rating,
+       {_mean("CASE WHEN type <> 'Movie' THEN rating END")} AS tv_avg_rating
+FROM clean WHERE title IS NOT NULL GROUP BY title
+HAVING count(*) FILTER (WHERE type = 'Movie') > 0 AND count(*) FILTER (WHERE type <> 'Movie') > 0"""
+
+CERTIFICATE_SPELLINGS_SQL = _with(CLEAN_CTE) + r"""
+, per_spelling AS (
+  SELECT upper(trim(certificate, ' ')) AS normalized, certificate, count(*) AS n
+  FROM clean WHERE certificate <> 'Unknown' GROUP BY 1, 2
+)
+SELECT normalized, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS listings,
+       arg_min(certificate, (-n, certificate)) AS most_common
+FROM per_spelling GROUP BY normalized"""
+
+GENRE_RATING_DRIFT_SQL = _with(CLEAN_CTE, GENRES_CTE.replace(
+    "SELECT row_id, title, type, rating, votes, year,\n         regexp_split",
+    "SELECT row_id, title, type, rating, votes, year, scraped_at,\n         regexp_split").replace(
+    "    SELECT row_id, title, type, rating, votes, year,\n           CAST(generate",
+    "    SELECT row_id, title, type, rating, votes, year, scraped_at,\n           CAST(generate")) + f"""
+SELECT genre, strftime(timezone('UTC', scraped_at), '%Y-%m') AS month, count(*) AS listings,
+       {_mean('rating')} AS avg_rating
+FROM genres GROUP BY 1, 2"""

@@ -68,9 +68,8 @@ def load_catalog_incrementally(
     for n, step in enumerate(_steps(pending, batches_per_step)):
         if stop_after_steps is not None and n >= stop_after_steps:
             break
-        rows = clean_catalog(listings.filter(F.col("batch_id").isin(step))).dropDuplicates(
-            ["row_id"]
-        )
+        # Copies of a listing are equal in every column.
+        rows = clean_catalog(listings.filter(F.col("batch_id").isin(step)).distinct())
         if path_exists(spark, target):
             earlier = spark.read.parquet(target).filter(F.col("batch_id") < min(step))
             rows = rows.join(earlier.select("row_id"), "row_id", "left_anti")
@@ -115,7 +114,7 @@ def upsert_works_incrementally(
             batch = batch.unionByName(
                 spark.read.parquet(os.path.join(table_dir, f"v{latest}"))
             )
-        merged = best_per_group(batch.dropDuplicates(["row_id"]), list(WORK_KEY), order)
+        merged = best_per_group(batch.distinct(), list(WORK_KEY), order)
         version = max(step)
         merged.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(table_dir, f"v{version}")

@@ -67,7 +67,7 @@ def stream_clean_catalog(
     sink = EpochPartitionedTable(spark, sink_dir)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        rows = clean_catalog(batch).dropDuplicates(["row_id"])
+        rows = clean_catalog(batch.distinct())
         earlier = sink.before(epoch)
         if earlier is not None:
             rows = rows.join(earlier.select("row_id"), "row_id", "left_anti")
@@ -105,7 +105,7 @@ def stream_title_word_frequency(
     spark: SparkSession, listings: DataFrame, sink_dir: str, checkpoint: str, n: int = 20
 ) -> DataFrame:
     """Keep counts of every title word as streaming state; return the current top ``n``."""
-    words = content_words(listings.dropDuplicates(["row_id"]).select("row_id", "title"))
+    words = content_words(listings.select("row_id", "title").dropDuplicates(["row_id"]))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_frequency"))
     sink = VersionedTable(spark, sink_dir)
     run_until_caught_up(counts, lambda df, epoch: sink.write(df, epoch), checkpoint, "complete")
@@ -125,7 +125,7 @@ def stream_type_trends(
     works = VersionedTable(spark, works_dir)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        candidates = deduplicate_works(clean_catalog(batch).dropDuplicates(["row_id"]))
+        candidates = deduplicate_works(clean_catalog(batch.distinct()))
         old = works.latest_before(epoch)
         if old is not None:
             candidates = candidates.unionByName(old.select(*candidates.columns))

@@ -39,6 +39,9 @@ CASES = [
     ("rating_histogram", catalog_sql.RATING_HISTOGRAM_SQL),
     ("most_voted_works", catalog_sql.MOST_VOTED_WORKS_SQL),
     ("rating_percentiles_by_genre", catalog_sql.RATING_PERCENTILES_BY_GENRE_SQL),
+    ("cross_type_titles", catalog_sql.CROSS_TYPE_TITLES_SQL),
+    ("certificate_spellings", catalog_sql.CERTIFICATE_SPELLINGS_SQL),
+    ("genre_rating_drift", catalog_sql.GENRE_RATING_DRIFT_SQL),
 ]
 
 
