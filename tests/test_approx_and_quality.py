@@ -22,7 +22,7 @@ def test_approx_distinct_actors_within_five_percent(spark, data_dir):
     from marquee.operators.cast import explode_cast
     from marquee.operators.genres import explode_genres
 
-    clean = catalog.clean_listings(spark, data_dir)
+    clean = catalog.clean_listings(spark, data_dir, catalog.CORE_COLUMNS + ("stars",))
     pairs = explode_genres(clean).select("row_id", "genre").join(
         explode_cast(clean.select("row_id", "title", "stars")).select("row_id", "actor"), "row_id"
     )

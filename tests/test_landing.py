@@ -91,3 +91,16 @@ def test_short_record_and_empty_fields(spark):
     body = "title,year,certificate,duration,genre,rating,description,stars,votes\nOnly,\"\"\n"
     r = read_catalog_csv(_files(spark, [("p", body)])).first()
     assert r.title == "Only" and r.year is None and r.votes is None and r.record_no == 1
+
+
+def test_csv_folder_reader_binds_by_header(spark, scratch):
+    from marquee.sources.catalog_csv import read_catalog_csv_folder
+
+    folder = os.path.join(scratch, "drop")
+    os.makedirs(folder)
+    # made-up CSV file: header in another order and case, a multi-line quoted field
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('VOTES,title,year,description\n"1,234","Road, The",(2001),"said ""hi""\nthen left"\n')
+    r = read_catalog_csv_folder(spark, folder).first()
+    assert (r.title, r.year, r.votes, r.description) == ("Road, The", "(2001)", "1,234", 'said "hi"\nthen left')
+    assert r.genre is None and r.stars is None

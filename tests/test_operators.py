@@ -237,3 +237,41 @@ def test_per_group_limit_runs_before_the_shuffle(clean):
     assert "WindowGroupLimit" in plan
     top = words.word_frequency(clean)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in top
+
+
+def test_cleaning_is_the_same_with_ansi_on_and_off(spark, data_root):
+    import os
+
+    from marquee.plans import catalog
+
+    data_dir = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for flag in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", flag)
+            results.append(sorted(map(tuple, catalog.clean_catalog(spark, data_dir).collect())))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from marquee.plans import catalog
+
+    data_dir = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((
+                sorted(map(tuple, catalog.type_summary(spark, data_dir).collect())),
+                sorted(map(tuple, catalog.genre_diversity(spark, data_dir).collect())),
+                sorted(map(tuple, catalog.top_rated_by_genre(spark, data_dir).collect()), key=str),
+            ))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
