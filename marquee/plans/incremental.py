@@ -11,7 +11,8 @@ restart reads the log and resumes after the last committed batch.
 - The works table keeps one winning listing per (title, type, year). Merging a
   batch writes a new version of the table (the best row per key over the old
   version and the batch), then commits. Readers and restarts only see
-  committed versions, and merging a batch twice gives the same table.
+  committed versions, and merging a batch twice gives the same table. A run
+  removes the versions it wrote itself once two newer ones are committed.
 
 ``batches_per_step`` lets a backlog be consumed a few batches per commit: the
 batches of a step are merged in one Spark job, in order, and the resume point
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import CLEAN_COLUMNS, clean_catalog
 from marquee.operators.ranking import best_per_group, rating_order
-from marquee.session import list_names, path_exists, touch
+from marquee.session import delete_own, list_names, path_exists, touch
 
 WORK_KEY = ("title", "type", "year")
 
@@ -104,6 +105,8 @@ def upsert_works_incrementally(
     latest = _latest_version(spark, state_dir)
     pending = [b for b in _batch_ids(listings) if latest is None or b > latest]
     order = rating_order(("row_id",))
+    written: set[int] = set()
+    previous_own: int | None = None
     for n, step in enumerate(_steps(pending, batches_per_step)):
         if stop_after_steps is not None and n >= stop_after_steps:
             break
@@ -120,6 +123,11 @@ def upsert_works_incrementally(
             os.path.join(table_dir, f"v{version}")
         )
         _commit(spark, state_dir, version)
+        # Keep the two newest versions; drop older ones this call wrote.
+        if previous_own is not None and latest is not None and previous_own < latest:
+            delete_own(spark, os.path.join(table_dir, f"v{previous_own}"))
+        previous_own = latest if latest in written else None
+        written.add(version)
         latest = version
     if latest is None:
         return clean_catalog(listings).limit(0)

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import list_names, path_exists, touch
+from marquee.session import delete_own, list_names, path_exists, touch
 
 EPOCH = "_epoch"
 
@@ -55,9 +55,19 @@ class EpochPartitionedTable:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """Full-table versions with a commit log.
+
+    Versions this object wrote are removed once two newer committed versions
+    exist, so a long run keeps a bounded number of copies while a replayed
+    epoch still finds the version it started from. Versions left by earlier
+    runs are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path
+        self.keep = keep
+        self._written: list[int] = []
 
     def _committed(self) -> list[int]:
         names = list_names(self.spark, os.path.join(self.path, "_commits"))
@@ -72,6 +82,13 @@ class VersionedTable:
     def write(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{epoch}"))
         touch(self.spark, os.path.join(self.path, "_commits", str(epoch)))
+        if epoch not in self._written:
+            self._written.append(epoch)
+        newest = self._committed()[-self.keep:]
+        for old in [v for v in self._written if v < min(newest)]:
+            delete_own(self.spark, os.path.join(self.path, "_commits", str(old)))
+            delete_own(self.spark, os.path.join(self.path, f"v{old}"))
+            self._written.remove(old)
 
     def read(self, schema_of: DataFrame | None = None) -> DataFrame:
         done = self._committed()
