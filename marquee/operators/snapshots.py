@@ -162,3 +162,27 @@ def rating_history(snaps: DataFrame) -> DataFrame:
     ).select(
         "first_snapshot_id", *WORK, "rating", "valid_from", "valid_to", "snapshots"
     )
+
+
+def weekly_vote_leaders(snaps: DataFrame, n: int = 10) -> DataFrame:
+    """Per UTC week (starting Monday) of capture, the ``n`` works gaining the most votes.
+
+    A work's gain in a week is the votes of its last snapshot minus those of
+    its first (capture time, then snapshot_id), over snapshots with parsed
+    votes. Ranked by gain descending, then title, year text and certificate
+    ascending (nulls last); the rank filter sits on the window, so each map
+    task forwards at most ``n`` works per week.
+    """
+    from marquee.operators.ranking import top_n_per_group
+
+    day = utc_day("captured_at").cast("timestamp_ntz")
+    voted = snaps.filter(F.col("votes").isNotNull()).withColumn(
+        "week", F.date_trunc("week", day).cast("date")
+    )
+    gains = voted.groupBy(*WORK, "week").agg(
+        (F.max_by("votes", _order_key()).cast("long") - F.min_by("votes", _order_key()).cast("long")).alias(
+            "gain"
+        )
+    )
+    order = [F.col("gain").desc()] + [F.col(c).asc_nulls_last() for c in WORK]
+    return top_n_per_group(gains, ["week"], order, n).select("week", "rank", *WORK, "gain")

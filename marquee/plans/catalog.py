@@ -300,3 +300,20 @@ def genre_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and mean rating per genre and scrape month."""
     clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("scraped_at",))
     return reports.genre_rating_drift(genres.explode_genres(clean))
+
+
+def actor_first_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor, the earliest start year among deduplicated works crediting them.
+
+    The title giving that year is the first in code-point order among the
+    actor's works of that year. Works without a year or title are left out.
+    """
+    works = ranking.deduplicate_works(clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",)))
+    works = works.filter(F.col("year").isNotNull() & F.col("title").isNotNull())
+    credits = cast.explode_cast(works.select("row_id", "title", "stars")).select("row_id", "actor")
+    joined = credits.join(works.select("row_id", "title", "year"), "row_id")
+    return joined.groupBy("actor").agg(
+        F.min("year").alias("first_year"),
+        F.min_by("title", F.struct("year", "title")).alias("first_title"),
+        F.countDistinct("row_id").alias("works"),
+    )

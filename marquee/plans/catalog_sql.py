@@ -294,3 +294,17 @@ GENRE_RATING_DRIFT_SQL = _with(CLEAN_CTE, GENRES_CTE.replace(
 SELECT genre, strftime(timezone('UTC', scraped_at), '%Y-%m') AS month, count(*) AS listings,
        {_mean('rating')} AS avg_rating
 FROM genres GROUP BY 1, 2"""
+
+ACTOR_FIRST_CREDIT_SQL = _with(CLEAN_CTE, WORKS_CTE) + r"""
+, cast_split AS (
+  SELECT row_id, title, year,
+         string_split(regexp_replace(stars, '[\[\]''"]', '', 'g'), ',') AS parts
+  FROM works WHERE stars IS NOT NULL AND year IS NOT NULL AND title IS NOT NULL
+),
+credits AS (
+  SELECT * FROM (SELECT row_id, title, year, trim(unnest(parts), ' ') AS actor FROM cast_split)
+  WHERE actor <> '' AND NOT contains(actor, '|') AND NOT starts_with(actor, 'Star')
+)
+SELECT actor, min(year) AS first_year, arg_min(title, (year, title)) AS first_title,
+       count(DISTINCT row_id) AS works
+FROM credits GROUP BY actor"""

@@ -81,3 +81,8 @@ def approx_distinct_titles_by_year(spark: SparkSession, data_dir: str) -> DataFr
     )
     est = approx.approx_distinct(clean, ["type", "year"], "title")
     return est.withColumnRenamed("distinct_title", "distinct_titles")
+
+
+def vote_velocity_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten works gaining the most votes in each capture week."""
+    return snapshots.weekly_vote_leaders(typed_snapshots(spark, data_dir))

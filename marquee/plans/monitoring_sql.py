@@ -113,3 +113,20 @@ LATE_LISTINGS_SQL = _LISTING_DAYS + r"""
 SELECT row_id, day, scraped_at, loaded_at,
        CAST(floor((epoch_us(loaded_at) - deadline) / 3600000000) AS BIGINT) AS hours_late
 FROM c WHERE epoch_us(loaded_at) >= deadline"""
+
+VOTE_VELOCITY_LEADERS_SQL = "WITH " + SNAPSHOTS_CTE + r""",
+voted AS (
+  SELECT *, CAST(date_trunc('week', timezone('UTC', captured_at)) AS DATE) AS week
+  FROM snaps WHERE votes IS NOT NULL
+),
+gains AS (
+  SELECT title, year_text, certificate, week,
+         CAST(arg_max(votes, (captured_at, snapshot_id)) AS BIGINT)
+           - CAST(arg_min(votes, (captured_at, snapshot_id)) AS BIGINT) AS gain
+  FROM voted GROUP BY title, year_text, certificate, week
+)
+SELECT week, CAST(rank AS INTEGER) AS rank, title, year_text, certificate, gain FROM (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY gain DESC,
+         title ASC NULLS LAST, year_text ASC NULLS LAST, certificate ASC NULLS LAST) AS rank
+  FROM gains
+) WHERE rank <= 10"""

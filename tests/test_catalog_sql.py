@@ -42,6 +42,7 @@ CASES = [
     ("cross_type_titles", catalog_sql.CROSS_TYPE_TITLES_SQL),
     ("certificate_spellings", catalog_sql.CERTIFICATE_SPELLINGS_SQL),
     ("genre_rating_drift", catalog_sql.GENRE_RATING_DRIFT_SQL),
+    ("actor_first_credit", catalog_sql.ACTOR_FIRST_CREDIT_SQL),
 ]
 
 

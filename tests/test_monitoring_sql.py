@@ -18,6 +18,7 @@ CASES = [
     ("batch_arrival_report", monitoring_sql.BATCH_ARRIVAL_REPORT_SQL),
     ("daily_scrape_counts", monitoring_sql.DAILY_SCRAPE_COUNTS_SQL),
     ("late_listings", monitoring_sql.LATE_LISTINGS_SQL),
+    ("vote_velocity_leaders", monitoring_sql.VOTE_VELOCITY_LEADERS_SQL),
 ]
 
 
