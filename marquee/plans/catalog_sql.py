@@ -308,3 +308,115 @@ credits AS (
 SELECT actor, min(year) AS first_year, arg_min(title, (year, title)) AS first_title,
        count(DISTINCT row_id) AS works
 FROM credits GROUP BY actor"""
+
+_GENRE_SETS = r"""
+, genre_sets AS (
+  SELECT row_id, rating, list_distinct(list_filter(parts, lambda g: g <> 'Unknown')) AS gs
+  FROM genre_split
+),
+genre_pairs AS (
+  SELECT row_id, rating, g1 AS genre1, g2 AS genre2 FROM (
+    SELECT row_id, rating, unnest(gs) AS g1, gs FROM genre_sets
+  ), (SELECT unnest(gs) AS g2) WHERE g1 < g2
+)"""
+
+GENRE_COOCCURRENCE_SQL = _with(CLEAN_CTE, GENRES_CTE) + _GENRE_SETS + f"""
+SELECT genre1, genre2, count(*) AS listings, {_mean('rating')} AS avg_rating
+FROM genre_pairs GROUP BY genre1, genre2"""
+
+GENRE_TYPE_ROLLUP_SQL = _with(CLEAN_CTE, GENRES_CTE) + f"""
+SELECT 'genre_type' AS level, genre, type, count(*) AS listings, {_mean('rating')} AS avg_rating
+FROM genres GROUP BY genre, type
+UNION ALL
+SELECT 'genre', genre, NULL, count(*), {_mean('rating')} FROM genres GROUP BY genre
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), {_mean('rating')} FROM genres"""
+
+GENRE_YEAR_TRENDS_SQL = _with(CLEAN_CTE, WORKS_CTE) + f"""
+, work_genres AS (
+  SELECT DISTINCT row_id, genre, type, year, rating FROM (
+    SELECT row_id, type, year, rating,
+           unnest(regexp_split_to_array(genre, ',[ \\t\\n\\v\\f\\r]*')) AS genre
+    FROM works WHERE year IS NOT NULL
+  ) WHERE genre <> 'Unknown'
+)
+SELECT genre, type, year, count(*) AS works, {_mean('rating')} AS avg_rating
+FROM work_genres GROUP BY genre, type, year"""
+
+ACTOR_PROFILE_SQL = _with(CLEAN_CTE, CAST_CTE) + f"""
+, actor_rows AS (
+  SELECT DISTINCT c.row_id, c.actor, k.title, k.rating, k.year
+  FROM credits c JOIN clean k USING (row_id)
+)
+SELECT actor, count(DISTINCT title) AS titles, count(*) AS listings,
+       count(rating) AS rated_listings,
+       CASE WHEN count(rating) > 0 THEN {_mean('rating')} END AS avg_rating,
+       min(year) AS first_year, max(year) AS last_year
+FROM actor_rows GROUP BY actor"""
+
+TOP_ACTORS_BY_GENRE_SQL = _with(CLEAN_CTE, GENRES_CTE, CAST_CTE) + r"""
+, per_actor AS (
+  SELECT g.genre, c.actor, count(DISTINCT g.title) AS titles
+  FROM genres g JOIN credits c USING (row_id)
+  WHERE g.title IS NOT NULL GROUP BY g.genre, c.actor
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, actor, titles FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY titles DESC, actor ASC) AS rank
+  FROM per_actor
+) WHERE rank <= 10"""
+
+_EDGES = r"""
+, collab AS (
+  SELECT Actor1, Actor2, count(*) AS w FROM pairs GROUP BY Actor1, Actor2
+),
+edges AS (
+  SELECT Actor1 AS actor, Actor2 AS partner, w FROM collab
+  UNION ALL SELECT Actor2, Actor1, w FROM collab
+)"""
+
+TOP_COLLABORATORS_PER_ACTOR_SQL = _with(CLEAN_CTE, CAST_CTE, _PAIRS) + _EDGES + r"""
+SELECT actor, CAST(rank AS INTEGER) AS rank, partner, shared_titles FROM (
+  SELECT actor, partner, w AS shared_titles,
+         row_number() OVER (PARTITION BY actor ORDER BY w DESC, partner ASC) AS rank
+  FROM edges
+) WHERE rank <= 5"""
+
+ACTOR_DEGREE_SQL = _with(CLEAN_CTE, CAST_CTE, _PAIRS) + _EDGES + r"""
+SELECT actor, count(*) AS collaborators, CAST(sum(w) AS BIGINT) AS shared_titles_total
+FROM edges GROUP BY actor"""
+
+DESCRIPTION_WORD_FREQUENCY_SQL = _with(CLEAN_CTE) + r"""
+, desc_split AS (
+  SELECT row_id, regexp_split_to_array(lower(description), '[ \t\n\v\f\r]+') AS parts
+  FROM distinct_listings WHERE description IS NOT NULL
+),
+desc_words AS (
+  SELECT row_id, word FROM (
+    SELECT row_id, regexp_replace(unnest(parts), '[^a-z]', '', 'g') AS word FROM desc_split
+  ) WHERE word <> '' AND word NOT IN ('the', 'a', 'an', 'and', 'or', 'in', 'on', 'at', 'to',
+                                      'for', 'with', 'is', 'of', 'it')
+)
+SELECT word, count(*) AS occurrences, count(DISTINCT row_id) AS listings
+FROM desc_words GROUP BY word ORDER BY occurrences DESC, word ASC LIMIT 100"""
+
+TOP_WORDS_BY_GENRE_SQL = _with(CLEAN_CTE, GENRES_CTE, WORDS_CTE) + r"""
+, per_word AS (
+  SELECT g.genre, w.word, count(*) AS occurrences
+  FROM genres g JOIN content_words w USING (row_id) GROUP BY g.genre, w.word
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY occurrences DESC, word ASC) AS rank
+  FROM per_word
+) WHERE rank <= 10"""
+
+HIDDEN_GEMS_BY_GENRE_SQL = _with(CLEAN_CTE, GENRES_CTE) + r"""
+, gems AS (
+  SELECT * FROM genres WHERE type = 'Movie' AND rating > 8.0 AND votes < 10000
+  QUALIFY row_number() OVER (PARTITION BY genre, title
+                             ORDER BY rating DESC, votes DESC, row_id ASC) = 1
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, title, row_id, rating, votes, year FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre
+         ORDER BY rating DESC, votes DESC, title ASC NULLS LAST) AS rank
+  FROM gems
+) WHERE rank <= 5"""

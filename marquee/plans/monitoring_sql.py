@@ -130,3 +130,23 @@ SELECT week, CAST(rank AS INTEGER) AS rank, title, year_text, certificate, gain
          title ASC NULLS LAST, year_text ASC NULLS LAST, certificate ASC NULLS LAST) AS rank
   FROM gains
 ) WHERE rank <= 10"""
+
+CATALOG_DATA_QUALITY_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM listings),
+cells AS (
+  UNPIVOT (
+    SELECT CAST(row_id AS VARCHAR) AS row_id, title, year, certificate, duration, genre,
+           CAST(rating AS VARCHAR) AS rating, description, stars, votes,
+           CAST(scraped_at AS VARCHAR) AS scraped_at, CAST(loaded_at AS VARCHAR) AS loaded_at,
+           CAST(batch_id AS VARCHAR) AS batch_id
+    FROM d
+  ) ON COLUMNS(*) INTO NAME "column" VALUE value
+)
+SELECT "column", count(*) AS non_null, count(DISTINCT value) AS distinct_values,
+       CAST(CASE WHEN "column" IN ('title', 'year', 'certificate', 'duration', 'genre',
+                                   'description', 'stars', 'votes')
+                 THEN min(length(value)) END AS INTEGER) AS min_length,
+       CAST(CASE WHEN "column" IN ('title', 'year', 'certificate', 'duration', 'genre',
+                                   'description', 'stars', 'votes')
+                 THEN max(length(value)) END AS INTEGER) AS max_length
+FROM cells GROUP BY 1"""

@@ -43,6 +43,16 @@ CASES = [
     ("certificate_spellings", catalog_sql.CERTIFICATE_SPELLINGS_SQL),
     ("genre_rating_drift", catalog_sql.GENRE_RATING_DRIFT_SQL),
     ("actor_first_credit", catalog_sql.ACTOR_FIRST_CREDIT_SQL),
+    ("genre_cooccurrence", catalog_sql.GENRE_COOCCURRENCE_SQL),
+    ("genre_type_rollup", catalog_sql.GENRE_TYPE_ROLLUP_SQL),
+    ("genre_year_trends", catalog_sql.GENRE_YEAR_TRENDS_SQL),
+    ("actor_profile", catalog_sql.ACTOR_PROFILE_SQL),
+    ("top_actors_by_genre", catalog_sql.TOP_ACTORS_BY_GENRE_SQL),
+    ("top_collaborators_per_actor", catalog_sql.TOP_COLLABORATORS_PER_ACTOR_SQL),
+    ("actor_degree", catalog_sql.ACTOR_DEGREE_SQL),
+    ("description_word_frequency", catalog_sql.DESCRIPTION_WORD_FREQUENCY_SQL),
+    ("top_words_by_genre", catalog_sql.TOP_WORDS_BY_GENRE_SQL),
+    ("hidden_gems_by_genre", catalog_sql.HIDDEN_GEMS_BY_GENRE_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("daily_scrape_counts", monitoring_sql.DAILY_SCRAPE_COUNTS_SQL),
     ("late_listings", monitoring_sql.LATE_LISTINGS_SQL),
     ("vote_velocity_leaders", monitoring_sql.VOTE_VELOCITY_LEADERS_SQL),
+    ("catalog_data_quality", monitoring_sql.CATALOG_DATA_QUALITY_SQL),
 ]
 
 
