@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.stats import exact_mean
 from marquee.operators import cast, cleaning, genres, ranking, reports, words
-from marquee.sources.tables import read_listings
+from marquee.plans.catalog_reports import run_reports
+from marquee.session import new_run_dir
+from marquee.sources.report_csv import read_report_csv
+from marquee.sources.report_csv import write_report_csv as write_csv
+from marquee.sources.tables import read_listings, read_table
 
 
 # Raw columns most reports need; text-heavy columns are read only by the jobs using them.
@@ -266,20 +270,12 @@ def catalog_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Folders go to ``out_dir``, or to a new folder under the checkpoint folder.
     Returns rows written per report folder.
     """
-    from marquee.plans.catalog_reports import run_reports
-    from marquee.session import new_run_dir
-    from marquee.sources.tables import read_table
-
     target = out_dir or new_run_dir(spark, "catalog-reports-out")
     return run_reports(spark, read_table(spark, data_dir, "listings"), target)
 
 
 def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned catalog as a CSV folder and read it back with its types."""
-    from marquee.session import new_run_dir
-    from marquee.sources.report_csv import read_report_csv
-    from marquee.sources.report_csv import write_report_csv as write_csv
-
     target = out_dir or new_run_dir(spark, "report-csv")
     clean = clean_listings(spark, data_dir, ALL_COLUMNS)
     write_csv(clean, target)

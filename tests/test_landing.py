@@ -8,7 +8,6 @@ import io
 import os
 
 import pandas as pd
-import pytest
 
 from marquee.operators import landing
 from marquee.plans.landing import land_catalog_files
