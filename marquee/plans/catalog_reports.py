@@ -13,7 +13,8 @@ Plan:
    a stopped run restarted from the start ends with the same folders. Small
    reports are written as one file; those that grow with the input are written
    in parallel.
-4. The rows of each folder are counted by reading it back.
+4. The rows of each folder are counted while they are written, with an
+   ``Observation`` on the written DataFrame, so no second pass is needed.
 
 The staging folder is removed at the end of the run.
 """
@@ -24,7 +25,8 @@ import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import cast, cleaning, genres, ranking, reports, words
 from marquee.session import delete_own, new_run_dir
@@ -50,10 +52,17 @@ PARALLEL_REPORTS = frozenset(
 
 
 def count_report_rows(spark: SparkSession, path: str) -> int:
-    """Data rows of a written report folder, header excluded."""
+    """Data rows of a written report folder, header excluded (reads it back)."""
     return spark.read.options(**READ_OPTIONS).csv(path).count()
 
 
+def write_counted(df: DataFrame, path: str, name: str, single_file: bool) -> int:
+    """Write a report folder and return the rows written, counted in the same pass."""
+    seen = Observation(name)
+    write_report_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, single_file)
+    return int(seen.get["rows"])
+
+
 def run_reports(
     spark: SparkSession,
     listings: DataFrame,
@@ -121,8 +130,8 @@ def run_reports(
             if name not in wanted:
                 continue
             path = os.path.join(out_dir, name)
-            write_report_csv(builders[name](), path, single_file=name not in PARALLEL_REPORTS)
-            written.append((name, count_report_rows(spark, path)))
+            rows = write_counted(builders[name](), path, name, name not in PARALLEL_REPORTS)
+            written.append((name, rows))
     finally:
         for df in held:
             df.unpersist()
