@@ -42,3 +42,13 @@ def mean_of_ints(c: Column | str) -> Column:
     """Mean of an integer column from its exact 64-bit sum."""
     n = F.count(as_col(c))
     return F.when(n > 0, F.sum(as_col(c).cast("long")).cast("double") / n.cast("double"))
+
+
+def rating_mean(c: Column | str, scale: int | None = RATING_SCALE) -> Column:
+    """Mean of ratings: exact in units of 1/``scale``, or a plain ``avg`` when scale is None."""
+    return F.avg(as_col(c)) if scale is None else exact_mean(c, scale)
+
+
+def rating_stddev(c: Column | str, scale: int | None = RATING_SCALE) -> Column:
+    """Sample deviation of ratings: exact in units of 1/``scale``, or ``stddev_samp``."""
+    return F.stddev_samp(as_col(c)) if scale is None else exact_stddev(c, scale)

@@ -49,14 +49,17 @@ def best_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column])
     return top_n_per_group(df, group, order, 1, rank_col=None)
 
 
-def unique_movies_per_genre(genres: DataFrame, kind: str = "Movie") -> DataFrame:
+def unique_movies_per_genre(
+    genres: DataFrame, kind: str = "Movie", tiebreak: Sequence[Column | str] = ("row_id",)
+) -> DataFrame:
     """One listing per (genre, title) among ``kind`` rows of ``explode_genres``.
 
-    Highest rating, then most votes (nulls last), then smallest row_id. The year
-    is ignored, so remakes sharing a title collapse into one row.
+    Highest rating, then most votes (nulls last), then the tie-breakers
+    ascending (smallest row_id by default). The year is ignored, so remakes
+    sharing a title collapse into one row.
     """
     movies = genres.filter(F.col("type") == kind)
-    best = best_per_group(movies, ["genre", "title"], rating_order(("row_id",)))
+    best = best_per_group(movies, ["genre", "title"], rating_order(tiebreak))
     return best.select("genre", "title", "row_id", "rating", "votes", "year")
 
 
@@ -73,15 +76,18 @@ def top_rated_by_genre(movies: DataFrame, n: int = 10, group: str = "genre") ->
 
 
 def deduplicate_works(
-    clean: DataFrame, keys: Sequence[str] = ("title", "type", "year")
+    clean: DataFrame,
+    keys: Sequence[str] = ("title", "type", "year"),
+    tiebreak: Sequence[Column | str] = ("row_id",),
 ) -> DataFrame:
     """One listing per work among rows with both rating and parsed votes.
 
     The kept row is whole: its votes are never summed over the work's other
-    listings. Highest rating, then votes, then smallest row_id.
+    listings. Highest rating, then votes, then the tie-breakers ascending
+    (smallest row_id by default).
     """
     valid = clean.filter(F.col("rating").isNotNull() & F.col("votes").isNotNull())
-    return best_per_group(valid, list(keys), rating_order(("row_id",)))
+    return best_per_group(valid, list(keys), rating_order(tiebreak))
 
 
 def most_voted_works(works: DataFrame, n: int = 100) -> DataFrame:

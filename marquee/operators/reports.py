@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import MOVIE, UNKNOWN
-from marquee.functions.stats import exact_mean, exact_stddev, mean_of_ints
+from marquee.functions.stats import (
+    RATING_SCALE,
+    exact_mean,
+    mean_of_ints,
+    rating_mean,
+    rating_stddev,
+)
 from marquee.operators.genres import explode_genres
 
 
@@ -30,16 +36,20 @@ def hidden_gems(
     ).orderBy(F.col("rating").desc(), F.col("votes").desc(), F.col("row_id"))
 
 
-def genre_diversity(movies: DataFrame, min_count: int = 6) -> DataFrame:
+def genre_diversity(
+    movies: DataFrame, min_count: int = 6, rating_scale: int | None = RATING_SCALE
+) -> DataFrame:
     """Per genre of ``unique_movies_per_genre``: count and rating spread.
 
     Keeps genres with at least ``min_count`` rows (more than five by default).
-    Sorted by deviation descending.
+    Sorted by deviation descending. ``rating_scale`` (see
+    ``marquee.functions.stats``) makes the mean and deviation exact for
+    ratings with that many steps per unit; None uses plain ``avg``/``stddev``.
     """
     stats = movies.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movie_count"),
-        exact_mean("rating").alias("avg_rating"),
-        exact_stddev("rating").alias("rating_stddev"),
+        rating_mean("rating", rating_scale).alias("avg_rating"),
+        rating_stddev("rating", rating_scale).alias("rating_stddev"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
@@ -50,7 +60,9 @@ def genre_diversity(movies: DataFrame, min_count: int = 6) -> DataFrame:
     )
 
 
-def certification_ratings(clean: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
+def certification_ratings(
+    clean: DataFrame, unknown: str = UNKNOWN, rating_scale: int | None = RATING_SCALE
+) -> DataFrame:
     """Rated listings and their mean rating per certificate, movies and TV together.
 
     Certificates compare exactly; the filled ``unknown`` label is left out.
@@ -61,20 +73,20 @@ def certification_ratings(clean: DataFrame, unknown: str = UNKNOWN) -> DataFrame
         .groupBy("certificate")
         .agg(
             F.count(F.lit(1)).alias("movies_certificate_count"),
-            exact_mean("rating").alias("certificate_avg_rating"),
+            rating_mean("rating", rating_scale).alias("certificate_avg_rating"),
         )
         .orderBy(F.col("certificate_avg_rating").desc(), "certificate")
     )
 
 
-def type_summary(works: DataFrame) -> DataFrame:
+def type_summary(works: DataFrame, rating_scale: int | None = RATING_SCALE) -> DataFrame:
     """Per type of ``deduplicate_works``: works, rating statistics, mean and total votes."""
     return (
         works.groupBy("type")
         .agg(
             F.count(F.lit(1)).alias("count"),
-            exact_mean("rating").alias("avg_rating"),
-            exact_stddev("rating").alias("stddev_rating"),
+            rating_mean("rating", rating_scale).alias("avg_rating"),
+            rating_stddev("rating", rating_scale).alias("stddev_rating"),
             mean_of_ints("votes").alias("avg_votes"),
             F.sum(F.col("votes").cast("long")).alias("total_votes"),
             F.min("rating").alias("min_rating"),
@@ -84,7 +96,7 @@ def type_summary(works: DataFrame) -> DataFrame:
     )
 
 
-def type_trends(works: DataFrame) -> DataFrame:
+def type_trends(works: DataFrame, rating_scale: int | None = RATING_SCALE) -> DataFrame:
     """Per type and start year of ``deduplicate_works``: works, mean rating, votes.
 
     Works without a year are left out; missing years give no row.
@@ -94,7 +106,7 @@ def type_trends(works: DataFrame) -> DataFrame:
         .groupBy("type", "year")
         .agg(
             F.count(F.lit(1)).alias("count"),
-            exact_mean("rating").alias("avg_rating"),
+            rating_mean("rating", rating_scale).alias("avg_rating"),
             mean_of_ints("votes").alias("avg_votes"),
             F.sum(F.col("votes").cast("long")).alias("total_votes"),
         )
