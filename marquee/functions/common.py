@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 
 def as_col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def desc_nulls_last(c: Column | str) -> Column:
+    """Descending order with nulls last."""
     return as_col(c).desc_nulls_last()
 
 
 def asc_nulls_last(c: Column | str) -> Column:
+    """Ascending order with nulls last."""
     return as_col(c).asc_nulls_last()
 
 

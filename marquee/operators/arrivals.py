@@ -22,6 +22,7 @@ def _deadline(allowance_days: int) -> Column:
 
 
 def on_time(allowance_days: int = ALLOWANCE_DAYS) -> Column:
+    """True for a listing loaded before its scrape day's end plus the allowance."""
     return F.unix_micros(F.col("loaded_at")) < _deadline(allowance_days)
 
 

@@ -32,6 +32,7 @@ MAX_RATING = 10.0
 
 
 def is_holdout(row_id: str = "row_id") -> Column:
+    """True for held-out rows: row id divisible by ten."""
     return F.pmod(F.col(row_id), F.lit(HOLDOUT_MOD)) == 0
 
 

@@ -53,6 +53,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def lag_micros(later: str, earlier: str) -> Column:
+    """Microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))
 
 

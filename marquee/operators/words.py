@@ -39,6 +39,7 @@ def content_words(
     keep: Sequence[str] = ("row_id",),
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
+    """Word occurrences of ``col`` without the stop words."""
     return remove_stop_words(tokenize(df, col, keep), stop_words)
 
 

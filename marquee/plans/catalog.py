@@ -36,11 +36,13 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct listing: certificate, duration and genre with missing values as 'Unknown'."""
     raw = read_listings(spark, data_dir, cleaning.LABEL_COLUMNS)
     return cleaning.fill_missing(raw)
 
 
 def parse_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct listing: the raw vote text and its parsed count (null unless a plain count)."""
     raw = read_listings(spark, data_dir, ["votes"]).withColumnRenamed(
         "votes", "votes_raw"
     )
@@ -48,22 +50,26 @@ def parse_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct listing: 'TV Show' or 'Movie' from the raw year range and certificate."""
     raw = read_listings(spark, data_dir, ["year", "certificate"])
     return cleaning.classify_type(raw).select("row_id", "type")
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct listing: the raw year text and the start year parsed from it."""
     raw = read_listings(spark, data_dir, ["year"]).withColumnRenamed("year", "year_raw")
     return cleaning.extract_year(raw, "year_raw", out="year")
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per genre piece of each rated listing, 'Unknown' left out."""
     return genres.explode_genres(clean_listings(spark, data_dir)).select(
         "row_id", "pos", "genre", "title", "type", "rating"
     )
 
 
 def unique_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated listing per genre and movie title: the base of the genre reports."""
     return ranking.unique_movies_per_genre(genres.explode_genres(clean_listings(spark, data_dir)))
 
 
@@ -76,14 +82,17 @@ def top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole listing per work (title, type, year) among listings with rating and votes."""
     return ranking.deduplicate_works(clean_listings(spark, data_dir, ALL_COLUMNS))
 
 
 def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie listings rated above 8.0 with fewer than 10,000 votes."""
     return reports.hidden_gems(clean_listings(spark, data_dir, ALL_COLUMNS))
 
 
 def genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating spread per genre with more than five movies."""
     movies = ranking.unique_movies_per_genre(
         genres.explode_genres(clean_listings(spark, data_dir))
     )
@@ -91,22 +100,27 @@ def genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def certification_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated listings and mean rating per known certificate, movies and TV together."""
     return reports.certification_ratings(clean_listings(spark, data_dir))
 
 
 def type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies against TV shows: works, rating statistics and votes per type."""
     return reports.type_summary(ranking.deduplicate_works(clean_listings(spark, data_dir)))
 
 
 def type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies against TV shows per start year: works, mean rating and votes."""
     return reports.type_trends(ranking.deduplicate_works(clean_listings(spark, data_dir)))
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lowercase ASCII-letter word occurrence in titles."""
     return words.tokenize(read_listings(spark, data_dir, ["title"]))
 
 
 def title_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words without the fourteen stop words."""
     return words.content_words(read_listings(spark, data_dir, ["title"]))
 
 
@@ -116,25 +130,30 @@ def title_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent description words, with the listings holding each."""
     listings = read_listings(spark, data_dir, ["description"])
     return words.description_word_frequency(listings, n=100)
 
 
 def top_words_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent title words in each genre."""
     clean = clean_listings(spark, data_dir)
     content = words.content_words(clean.select("row_id", "title"))
     return words.top_words_by_genre(genres.explode_genres(clean), content, n=10)
 
 
 def explode_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per credited person of each listing, directors included."""
     return cast.explode_cast(read_listings(spark, data_dir, ["title", "stars"]))
 
 
 def distinct_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (title, actor) with the number of listings crediting it."""
     return cast.distinct_credits(explode_cast(spark, data_dir))
 
 
 def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unordered pair of actors credited under the same title, once per title."""
     credits = explode_cast(spark, data_dir).select("title", "actor").distinct()
     return cast.cooccurrence_pairs(credits)
 
@@ -146,47 +165,58 @@ def actor_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def certificate_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, rated listings and mean rating per certificate and type."""
     return reports.certificate_type_crosstab(clean_listings(spark, data_dir))
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated listings and mean rating per genre piece and type."""
     return reports.genre_counts(genres.explode_genres(clean_listings(spark, data_dir)))
 
 
 def genre_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated genre rows and mean rating per (genre, type), per genre and overall."""
     return reports.genre_type_rollup(genres.explode_genres(clean_listings(spark, data_dir)))
 
 
 def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated works and mean rating per genre, type and start year."""
     return reports.genre_year_trends(ranking.deduplicate_works(clean_listings(spark, data_dir)))
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works, mean and best rating and total votes per type and decade."""
     return reports.decade_summary(ranking.deduplicate_works(clean_listings(spark, data_dir)))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per TV show title: episodes, rated episodes, mean rating, years and top votes."""
     return reports.series_summary(clean_listings(spark, data_dir))
 
 
 def multi_listing_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works listed more than once, with the spread of their ratings and votes."""
     return reports.multi_listing_works(clean_listings(spark, data_dir))
 
 
 def most_voted_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most voted works."""
     return ranking.most_voted_works(ranking.deduplicate_works(clean_listings(spark, data_dir)))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated listings per type and rating value, with their share of the type."""
     return reports.rating_histogram(clean_listings(spark, data_dir))
 
 
 def rating_votes_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, the correlation of a work's rating with the logarithm of its votes."""
     works = ranking.deduplicate_works(clean_listings(spark, data_dir))
     return reports.rating_votes_correlation(works)
 
 
 def rating_percentiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank quartiles and median of movie ratings per genre."""
     movies = ranking.unique_movies_per_genre(
         genres.explode_genres(clean_listings(spark, data_dir))
     )
@@ -249,6 +279,7 @@ def top_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_collaborators_per_actor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each actor, the five partners sharing the most titles."""
     edges = cast.undirected_edges(actor_collaborations(spark, data_dir))
     top = ranking.top_n_per_group(
         edges, ["actor"], [F.col("weight").desc(), F.col("partner").asc()], 5
@@ -257,6 +288,7 @@ def top_collaborators_per_actor(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def actor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor: distinct collaborators and total shared titles."""
     edges = cast.undirected_edges(actor_collaborations(spark, data_dir))
     return edges.groupBy("actor").agg(
         F.count(F.lit(1)).alias("collaborators"),

@@ -10,9 +10,11 @@ from marquee.sources.tables import read_listings
 
 
 def predict_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings of held-out listings (row_id mod 10 = 0) from a model fitted on the rest."""
     return learn.predict_rating(clean_listings(spark, data_dir))
 
 
 def predict_genres_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One guessed genre per held-out listing, from its description only."""
     listings = read_listings(spark, data_dir, ["description", "genre"])
     return learn.predict_genres(listings)

@@ -22,6 +22,7 @@ CATCH_UP_BATCHES = 32
 def incremental_catalog_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
+    """Load the cleaned catalog batch by batch with a commit log; return the final table."""
     root = out_dir or new_run_dir(spark, "incremental-catalog")
     return incremental.load_catalog_incrementally(
         spark,
@@ -33,6 +34,7 @@ def incremental_catalog_load(
 
 
 def upsert_works(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge listings batch by batch into the works table; return the final table."""
     root = out_dir or new_run_dir(spark, "works-upsert")
     return incremental.upsert_works_incrementally(
         spark,

@@ -25,6 +25,7 @@ LISTING_COLUMNS = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -62,6 +63,7 @@ def read_listings(
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw CSV files, one row per file with its whole text in ``body``."""
     return read_table(spark, data_dir, "listing_files")
 
 
