@@ -314,3 +314,21 @@ def genre_rating_drift(genres: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         exact_mean("rating").alias("avg_rating"),
     )
+
+
+def genre_spellings(genres: DataFrame) -> DataFrame:
+    """Genre pieces grouped under a trimmed, lower-cased form.
+
+    Per normalized genre: how many distinct raw spellings occur, how many
+    genre rows (rated listings, one per piece) carry it, and the most common
+    spelling (ties to the first in code-point order). Empty pieces are left out.
+    """
+    rows = genres.withColumn("normalized", F.lower(F.trim(F.col("genre")))).filter(
+        F.col("normalized") != ""
+    )
+    per_spelling = rows.groupBy("normalized", "genre").agg(F.count(F.lit(1)).alias("_n"))
+    return per_spelling.groupBy("normalized").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_n").alias("listings"),
+        F.min_by("genre", F.struct(-F.col("_n"), F.col("genre"))).alias("most_common"),
+    )

@@ -345,3 +345,8 @@ def actor_first_credit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("title", F.struct("year", "title")).alias("first_title"),
         F.countDistinct("row_id").alias("works"),
     )
+
+
+def genre_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre pieces that differ only by outer spaces or case, grouped together."""
+    return reports.genre_spellings(genres.explode_genres(clean_listings(spark, data_dir)))

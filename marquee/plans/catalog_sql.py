@@ -420,3 +420,12 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, title, row_id, rating, votes, year
          ORDER BY rating DESC, votes DESC, title ASC NULLS LAST) AS rank
   FROM gems
 ) WHERE rank <= 5"""
+
+GENRE_SPELLINGS_SQL = _with(CLEAN_CTE, GENRES_CTE) + r"""
+, per_spelling AS (
+  SELECT lower(trim(genre, ' ')) AS normalized, genre, count(*) AS n
+  FROM genres GROUP BY 1, 2
+)
+SELECT normalized, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS listings,
+       arg_min(genre, (-n, genre)) AS most_common
+FROM per_spelling WHERE normalized <> '' GROUP BY normalized"""

@@ -53,6 +53,7 @@ CASES = [
     ("description_word_frequency", catalog_sql.DESCRIPTION_WORD_FREQUENCY_SQL),
     ("top_words_by_genre", catalog_sql.TOP_WORDS_BY_GENRE_SQL),
     ("hidden_gems_by_genre", catalog_sql.HIDDEN_GEMS_BY_GENRE_SQL),
+    ("genre_spellings", catalog_sql.GENRE_SPELLINGS_SQL),
 ]
 
 
