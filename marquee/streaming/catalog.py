@@ -60,20 +60,18 @@ def stream_clean_catalog(
 ) -> DataFrame:
     """Clean arriving listings and append each row_id once to the sink table.
 
-    A micro-batch drops row_ids already written by earlier epochs (anti-join on
-    row_id), then writes its epoch's partition; a replay rewrites only that
-    partition. Returns the sink table.
+    Row ids already seen are dropped by a streaming ``dropDuplicates`` whose
+    state is versioned with the checkpoint, so a replayed micro-batch emits the
+    same rows; each epoch writes its own partition, which a replay rewrites.
+    A micro-batch costs its own rows only, however large the sink grows.
+    Returns the sink table.
     """
     sink = EpochPartitionedTable(spark, sink_dir)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        rows = clean_catalog(batch.distinct())
-        earlier = sink.before(epoch)
-        if earlier is not None:
-            rows = rows.join(earlier.select("row_id"), "row_id", "left_anti")
-        sink.write(rows, epoch)
+        sink.write(clean_catalog(batch), epoch)
 
-    run_until_caught_up(listings, on_batch, checkpoint)
+    run_until_caught_up(listings.dropDuplicates(["row_id"]), on_batch, checkpoint)
     return sink.read(clean_catalog(listings.sparkSession.createDataFrame([], listings.schema))).select(
         *CLEAN_COLUMNS
     )

@@ -31,12 +31,6 @@ class EpochPartitionedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def before(self, epoch: int) -> DataFrame | None:
-        """Rows written by earlier epochs, or None before the first write."""
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.path).filter(F.col(EPOCH) < epoch)
-
     def write(self, df: DataFrame, epoch: int) -> None:
         (
             df.withColumn(EPOCH, F.lit(epoch).cast("long"))
