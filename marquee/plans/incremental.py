@@ -63,7 +63,6 @@ def load_catalog_incrementally(
 
     ``stop_after_steps`` stops the run early (as a crash would), for restarts.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     done = _committed(spark, state_dir)
     pending = [b for b in _batch_ids(listings) if b not in done]
     for n, step in enumerate(_steps(pending, batches_per_step)):
@@ -77,7 +76,13 @@ def load_catalog_incrementally(
         # A row id seen in two batches of one step is kept in the earlier batch.
         first = rows.groupBy("row_id").agg(F.min("batch_id").alias("_first"))
         rows = rows.join(first, "row_id").filter(F.col("batch_id") == F.col("_first")).drop("_first")
-        rows.select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(target)
+        (
+            rows.select(*CLEAN_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(target)
+        )
         for b in step:
             _commit(spark, state_dir, b)
     return spark.read.parquet(target).select(*CLEAN_COLUMNS)
