@@ -8,6 +8,8 @@ a hash of the name, and each pair of buckets meets in its own task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,23 @@ PAIR_BUCKET_SIZE = 256
 MAX_BROADCAST_TITLES = 100_000
 
 
-def explode_cast(listings: DataFrame, col: str = "stars", marker: str = CAST_MARKER) -> DataFrame:
+def explode_cast(
+    listings: DataFrame,
+    col: str = "stars",
+    marker: str = CAST_MARKER,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One row per credited person of each listing with a cast, directors included.
 
     ``pos`` is the 0-based place in the split before dropping markers, empty
-    pieces and pieces holding a pipe. Columns: row_id, pos, title, actor.
+    pieces and pieces holding a pipe. Columns: row_id, pos, title, actor, then
+    the ``keep`` columns of the listing, so facts of a listing travel with its
+    credits without a join back on row_id.
     """
     rows = listings.filter(F.col(col).isNotNull()).select(
-        "row_id", "title", F.posexplode(cast_pieces(F.col(col))).alias("pos", "actor")
+        "row_id", "title", *keep, F.posexplode(cast_pieces(F.col(col))).alias("pos", "actor")
     )
-    return rows.filter(is_credit("actor", marker)).select("row_id", "pos", "title", "actor")
+    return rows.filter(is_credit("actor", marker)).select("row_id", "pos", "title", "actor", *keep)
 
 
 def distinct_credits(credits: DataFrame) -> DataFrame:

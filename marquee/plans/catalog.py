@@ -242,14 +242,16 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per actor: titles, listings, rated listings, mean rating and year span."""
+    """Per actor: titles, listings, rated listings, mean rating and year span.
+
+    Rating and year travel with each credit, so one scan feeds the aggregate;
+    a name repeated within a listing is counted once.
+    """
     clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
-    credits = cast.explode_cast(clean.select("row_id", "title", "stars")).select(
-        "row_id", "actor"
+    credits = cast.explode_cast(clean, keep=("rating", "year")).select(
+        "row_id", "actor", "title", "rating", "year"
     ).distinct()
-    facts = clean.select("row_id", "title", "rating", "year")
-    joined = credits.join(facts, "row_id")
-    return joined.groupBy("actor").agg(
+    return credits.groupBy("actor").agg(
         F.countDistinct("title").alias("titles"),
         F.count(F.lit(1)).alias("listings"),
         F.count("rating").alias("rated_listings"),
@@ -260,15 +262,15 @@ def actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten actors with the most distinct titles in each genre."""
+    """The ten actors with the most distinct titles in each genre.
+
+    Each rated listing's genre pieces and credits are crossed inside the row
+    (a few genres times a few names), so no join on row_id is needed.
+    """
     clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
-    g = genres.explode_genres(clean).select("row_id", "genre", "title")
-    credits = cast.explode_cast(clean.select("row_id", "title", "stars")).select(
-        "row_id", "actor"
-    )
+    pairs = cast.explode_cast(genres.explode_genres(clean), keep=("genre",))
     counts = (
-        g.join(credits, "row_id")
-        .filter(F.col("title").isNotNull())
+        pairs.filter(F.col("title").isNotNull())
         .groupBy("genre", "actor")
         .agg(F.countDistinct("title").alias("titles"))
     )

@@ -69,9 +69,8 @@ def work_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct actors per genre (HyperLogLog++, about 1% error)."""
     clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
-    g = explode_genres(clean).select("row_id", "genre")
-    credits = explode_cast(clean.select("row_id", "title", "stars")).select("row_id", "actor")
-    est = approx.approx_distinct(g.join(credits, "row_id"), ["genre"], "actor")
+    pairs = explode_cast(explode_genres(clean), keep=("genre",))
+    est = approx.approx_distinct(pairs, ["genre"], "actor")
     return est.withColumnRenamed("distinct_actor", "distinct_actors")
 
 
