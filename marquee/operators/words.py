@@ -71,20 +71,18 @@ def description_word_frequency(
     return counts.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(n)
 
 
-def top_words_by_genre(genres: DataFrame, words: DataFrame, n: int = 10) -> DataFrame:
+def top_words_by_genre(
+    genre_rows: DataFrame, n: int = 10, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """The ``n`` most frequent title words per genre.
 
-    ``genres`` is ``explode_genres`` output and ``words`` the content words with
-    row_id; both are keyed by row_id, so the join is an equi-join on a
-    near-unique key and needs no broadcast. Word counts per (genre, word) are
+    ``genre_rows`` is ``explode_genres`` output (one row per listing and genre
+    piece, with its title). Title words are split inside each row and carry
+    the genre with them, so no join is needed; counts per (genre, word) are
     combined map-side before ranking.
     """
-    counts = (
-        genres.select("row_id", "genre")
-        .join(words.select("row_id", "word"), "row_id")
-        .groupBy("genre", "word")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+    words = content_words(genre_rows, "title", ("genre",), stop_words)
+    counts = words.groupBy("genre", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = top_n_per_group(
         counts, ["genre"], [F.col("occurrences").desc(), F.col("word").asc()], n
     )

@@ -137,9 +137,7 @@ def description_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent title words in each genre."""
-    clean = clean_listings(spark, data_dir)
-    content = words.content_words(clean.select("row_id", "title"))
-    return words.top_words_by_genre(genres.explode_genres(clean), content, n=10)
+    return words.top_words_by_genre(genres.explode_genres(clean_listings(spark, data_dir)), n=10)
 
 
 def explode_cast(spark: SparkSession, data_dir: str) -> DataFrame:

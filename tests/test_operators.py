@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators import cast, cleaning, genres, ranking, reports, words
 from tests.fixtures import RAW_SCHEMA, SMALL, listing, raw_rows
