@@ -338,9 +338,8 @@ def actor_first_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     works = ranking.deduplicate_works(clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",)))
     works = works.filter(F.col("year").isNotNull() & F.col("title").isNotNull())
-    credits = cast.explode_cast(works.select("row_id", "title", "stars")).select("row_id", "actor")
-    joined = credits.join(works.select("row_id", "title", "year"), "row_id")
-    return joined.groupBy("actor").agg(
+    credits = cast.explode_cast(works.select("row_id", "title", "stars", "year"), keep=("year",))
+    return credits.groupBy("actor").agg(
         F.min("year").alias("first_year"),
         F.min_by("title", F.struct("year", "title")).alias("first_title"),
         F.countDistinct("row_id").alias("works"),
