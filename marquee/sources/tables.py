@@ -10,6 +10,47 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+# Declared schemas of the landed tables, for readers that cannot infer one
+# (file streams) and to avoid an inference pass.
+LISTINGS_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("title", StringType()),
+        StructField("year", StringType()),
+        StructField("certificate", StringType()),
+        StructField("duration", StringType()),
+        StructField("genre", StringType()),
+        StructField("rating", DoubleType()),
+        StructField("description", StringType()),
+        StructField("stars", StringType()),
+        StructField("votes", StringType()),
+        StructField("scraped_at", TimestampType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+VOTE_SNAPSHOTS_SCHEMA = StructType(
+    [
+        StructField("snapshot_id", LongType()),
+        StructField("title", StringType()),
+        StructField("year", StringType()),
+        StructField("certificate", StringType()),
+        StructField("captured_at", TimestampType()),
+        StructField("arrived_at", TimestampType()),
+        StructField("rating", DoubleType()),
+        StructField("votes", StringType()),
+    ]
+)
 
 LISTING_COLUMNS = (
     "title",

@@ -23,6 +23,7 @@ from marquee.operators import arrivals, reports
 from marquee.operators.cleaning import CLEAN_COLUMNS, clean_catalog
 from marquee.operators.ranking import best_per_group, deduplicate_works, rating_order
 from marquee.operators.words import content_words
+from marquee.sources.tables import LISTINGS_SCHEMA, VOTE_SNAPSHOTS_SCHEMA
 from marquee.streaming.sinks import EpochPartitionedTable, VersionedTable
 
 WORK_KEY = ["title", "type", "year"]
@@ -38,6 +39,20 @@ def read_landed(
     return reader.parquet(folder)
 
 
+def read_landed_listings(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of listings landed as Parquet files in ``folder``."""
+    return read_landed(spark, folder, LISTINGS_SCHEMA, files_per_trigger)
+
+
+def read_landed_snapshots(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of vote snapshots landed as Parquet files in ``folder``."""
+    return read_landed(spark, folder, VOTE_SNAPSHOTS_SCHEMA, files_per_trigger)
+
+
 def run_until_caught_up(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

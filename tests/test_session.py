@@ -28,3 +28,12 @@ def test_markers_and_removal_of_own_folders(spark):
     assert session.list_names(spark, os.path.join(root, "missing")) == []
     session.delete_own(spark, root)
     assert not session.path_exists(spark, root)
+
+
+def test_declared_schemas_match_the_tables(spark, data_root):
+    from marquee.sources.tables import LISTINGS_SCHEMA, VOTE_SNAPSHOTS_SCHEMA, read_table
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    for name, schema in (("listings", LISTINGS_SCHEMA), ("vote_snapshots", VOTE_SNAPSHOTS_SCHEMA)):
+        got = read_table(spark, data_dir, name).schema
+        assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in schema.fields]
