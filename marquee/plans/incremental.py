@@ -85,7 +85,13 @@ def load_catalog_incrementally(
         )
         for b in step:
             _commit(spark, state_dir, b)
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    return _read_catalog(spark, target)
+
+
+def _read_catalog(spark: SparkSession, target: str) -> DataFrame:
+    """The target table; its partition column comes back as the catalog's bigint."""
+    stored = spark.read.parquet(target)
+    return stored.withColumn("batch_id", F.col("batch_id").cast("long")).select(*CLEAN_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, state_dir: str) -> int | None:

@@ -29,8 +29,13 @@ def test_incremental_catalog_load_resumes(spark, small, scratch):
     )
     stopped = part.count()
     assert 0 < stopped < 500
-    full = rows(incremental.load_catalog_incrementally(spark, listings, target, state, batches_per_step=64))
-    want = rows(catalog.clean_catalog(spark, small))
+    loaded = incremental.load_catalog_incrementally(spark, listings, target, state, batches_per_step=64)
+    want_df = catalog.clean_catalog(spark, small)
+    assert [(f.name, f.dataType) for f in loaded.schema.fields] == [
+        (f.name, f.dataType) for f in want_df.schema.fields
+    ]
+    full = rows(loaded)
+    want = rows(want_df)
     assert full == want
     # a rerun finds every batch committed and changes nothing
     assert rows(incremental.load_catalog_incrementally(spark, listings, target, state, batches_per_step=64)) == want
