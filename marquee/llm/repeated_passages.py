@@ -123,28 +123,30 @@ def remove_repeated_passages(documents: DataFrame, digest: bool = False) -> Data
     Occurrences that already meet an earlier one within their task are settled
     there, so a passage found everywhere sends one row per block of texts.
     """
-    texts = documents.select("doc_id", "text").repartition("doc_id")
-    named = texts.filter("doc_id is not null")
+    rows = documents.select("doc_id", "text")
+    named, nameless = rows.filter("doc_id is not null"), rows.filter("doc_id is null")
+    # Both joins below read this one exchange of the texts.
+    dealt = named.repartition("doc_id")
     alike = Window.partitionBy("key")
     anchors = (
-        documents.select("doc_id", "text")
-        .filter("doc_id is not null")
-        .mapInArrow(_anchors, _ROWS)
+        named.mapInArrow(_anchors, _ROWS)
         .withColumn("n", F.count(F.lit(1)).over(alike))
         .filter("known or n > 1")
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
     repeats = (
-        named.join(anchors.hint("shuffle_hash"), "doc_id")
+        dealt.join(anchors.hint("shuffle_hash"), "doc_id")
         .mapInArrow(_windows, _ROWS)
         .withColumn("first", F.min(F.struct("doc_id", "place")).over(alike))
         .filter(F.col("known") | (F.col("first") != F.struct("doc_id", "place")))
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
-    joined = texts.join(repeats.hint("shuffle_hash"), "doc_id", "left")
+    judged = dealt.join(repeats.hint("shuffle_hash"), "doc_id", "left").unionByName(
+        nameless.withColumn("places", F.lit(None).cast("array<int>"))
+    )
     last = "kept_sha256" if digest else "kept"
-    return joined.mapInPandas(
+    return judged.mapInPandas(
         _digest if digest else _keep, f"doc_id bigint, n_words bigint, n_removed bigint, {last} string"
     )
