@@ -27,29 +27,27 @@ ANCHOR = WINDOW - PERIOD + 1
 _SPACES = str.maketrans("\t\n\x0b\f\r", "     ")
 
 
-def _local_first(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order rows by key, id and place; say which are the first with their key."""
-    order = np.lexsort([places, ids, keys])
-    first = np.ones(len(order), bool)
-    first[1:] = keys[order][1:] != keys[order][:-1]
-    return order, first
-
-
 def _batch(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, whole: bool) -> pa.RecordBatch:
-    """Rows to compare by key. Those after the first with a key are known to repeat and need no meeting,
-    so they get a key of their own and spread out. With ``whole``, a first one repeated here is known too."""
-    order, first = _local_first(keys, ids, places)
-    keys, ids, places = keys[order], ids[order], places[order]
-    known = ~first
-    if whole:
-        known = known | np.append(~first[1:], False)
+    """Rows to compare by key, in their own order, which compresses well.
+
+    A row that has its key in common with an earlier one of the same batch is
+    known to repeat. It gets a key of its own, so that frequent keys spread
+    out. With ``whole``, the first one of such rows is known to repeat too.
+    """
+    order = np.lexsort([places, ids, keys])
+    later = np.zeros(len(order) + 1, bool)
+    later[1:-1] = keys[order][1:] == keys[order][:-1]
+    repeats, known = np.zeros((2, len(order)), bool)
+    repeats[order] = later[:-1]
+    known[order] = later[:-1] | later[1:] if whole else later[:-1]
     own = mix(mix(ids.astype(np.uint64)) + places.astype(np.uint64))
-    keys = np.where(first, keys, own)
-    columns = [keys.view(np.int64), ids, places.astype(np.int32), known]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "place", "known"])
+    keys = np.where(repeats, own, keys)
+    columns = [keys.view(np.int64), ids, (2 * places + known).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "spot"])
 
 
-_ROWS = "key bigint, doc_id bigint, place int, known boolean"
+# ``spot`` is twice the word position, plus one if the row is known to repeat.
+_ROWS = "key bigint, doc_id bigint, spot int"
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +89,8 @@ def _keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, starts in zip(frame["text"], frame["places"]):
             words = [w for w in (text or "").translate(_SPACES).split(" ") if w]
             removed = np.zeros(len(words) + 1, np.int64)
-            if starts is not None and len(starts):
-                starts = np.unique(starts)
+            if starts is not None and len(words) >= WINDOW:
+                starts = np.unique(starts) if len(starts) else np.arange(len(words) - WINDOW + 1)
                 removed[starts] += 1
                 removed[starts + WINDOW] -= 1
             removed = np.cumsum(removed)[:-1] > 0
@@ -120,6 +118,7 @@ def remove_repeated_passages(documents: DataFrame, digest: bool = False) -> Data
     untouched and not compared; rows that share a ``doc_id`` must have the same
     text. Other columns are ignored.
 
+    Exact copies of a text with a smaller ``doc_id`` are settled at once.
     Occurrences that already meet an earlier one within their task are settled
     there, so a passage found everywhere sends one row per block of texts.
     """
@@ -128,21 +127,29 @@ def remove_repeated_passages(documents: DataFrame, digest: bool = False) -> Data
     # Both joins below read this one exchange of the texts.
     dealt = named.repartition("doc_id")
     alike = Window.partitionBy("key")
+    place, known = F.shiftright("spot", 1).alias("place"), F.col("spot") % 2 == 1
+    digests = named.select("doc_id", F.md5(F.col("text").cast("binary")).alias("sum")).dropna()
+    firsts = digests.groupBy("sum").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = (
+        digests.join(firsts.filter("first != last"), "sum").filter("doc_id != first").select("doc_id").distinct()
+    )
     anchors = (
         named.mapInArrow(_anchors, _ROWS)
         .withColumn("n", F.count(F.lit(1)).over(alike))
-        .filter("known or n > 1")
+        .filter((F.col("n") > 1) | known)
         .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list(place).alias("places"))
     )
     repeats = (
-        dealt.join(anchors.hint("shuffle_hash"), "doc_id")
+        dealt.join(anchors.join(copies, "doc_id", "left_anti").hint("shuffle_hash"), "doc_id")
         .mapInArrow(_windows, _ROWS)
-        .withColumn("first", F.min(F.struct("doc_id", "place")).over(alike))
-        .filter(F.col("known") | (F.col("first") != F.struct("doc_id", "place")))
+        .withColumn("n", F.rank().over(alike.orderBy("doc_id", "spot")))
+        .filter((F.col("n") > 1) | known)
         .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list(place).alias("places"))
     )
+    # An empty list stands for a copy, of which every window repeats.
+    repeats = repeats.union(copies.select("doc_id", F.array().cast("array<int>")))
     judged = dealt.join(repeats.hint("shuffle_hash"), "doc_id", "left").unionByName(
         nameless.withColumn("places", F.lit(None).cast("array<int>"))
     )
