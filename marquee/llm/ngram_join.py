@@ -97,7 +97,7 @@ def _sign(words: int, percent: int):
                     pa.array(groups, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "whole", "prefix_key", "prefix"],
+                ["doc_id", "n_shingles", "whole", "group", "prefix"],
             )
 
     return run
@@ -145,25 +145,19 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     so large groups of copies cost one row. A large neighbourhood of different
     texts is verified tile against tile.
     """
-    work_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    signed = texts.mapInArrow(
+    work_dir(documents.sparkSession)
+    signed = texts.filter("doc_id is not null").mapInArrow(
         _sign(words, percent),
-        "doc_id bigint, n_shingles bigint, whole bigint, prefix_key bigint, prefix array<bigint>",
+        "doc_id bigint, n_shingles bigint, whole bigint, group bigint, prefix array<bigint>",
     ).checkpoint()
+    marks = signed.drop("prefix")
     copies = (
-        signed.filter("whole is not null and doc_id is not null")
-        .groupBy("whole", "n_shingles", "prefix_key")
+        marks.filter("whole is not null")
+        .groupBy("whole", "n_shingles", "group")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last"))
     )
-    groups = copies.groupBy("prefix_key", "n_shingles").agg(
-        F.min("first").alias("group"), F.count(F.lit(1)).alias("members")
-    )
-    postings = (
-        signed.select("doc_id", "prefix")
-        .join(groups.select(F.col("group").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select(F.col("doc_id").alias("group"), F.explode("prefix").alias("block"))
-    )
+    postings = signed.select("group", F.explode("prefix").alias("block"))
     hubs = (
         postings.groupBy("block")
         .agg(F.min("group").alias("hub"), F.max("group").alias("_other"))
@@ -171,14 +165,10 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .select("block", "hub")
     )
     met = postings.join(hubs, "block").select("group", "hub")
-    met = met.union(groups.filter("members > 1").select("group", F.col("group").alias("hub"))).distinct()
+    several = copies.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = met.union(several.select("group", F.col("group").alias("hub"))).distinct()
     members = (
-        copies.join(groups, ["prefix_key", "n_shingles"])
-        .select(F.col("first").alias("doc_id"), "group", "n_shingles")
-        .join(met, "group")
-        .select("doc_id", "hub", "n_shingles")
-        .distinct()
-        .checkpoint()
+        copies.join(met, "group").select(F.col("first").alias("doc_id"), "hub", "n_shingles").distinct().checkpoint()
     )
     weight = F.greatest("n_shingles", F.lit(128))
     tiles = members.groupBy("hub").agg(F.ceil(2 * F.sum(weight) / TILE_SHINGLES).cast("int").alias("tiles"))
@@ -199,6 +189,8 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .filter("component is not null or first != _last")
         .select("whole", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     )
-    return signed.join(named, ["whole", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    nameless = texts.filter("doc_id is null").mapInArrow(_sign(words, percent), signed.schema).drop("prefix")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return marks.union(nameless).join(named, ["whole", "n_shingles"], "left").select(
+        "doc_id", "n_shingles", component.alias("component_id")
     )

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are handled together up to this many bytes, to bound memory.
 CHUNK_BYTES = 1 << 22
@@ -34,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold about ``CHUNK_BYTES`` together, at least one row each."""
-    ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
