@@ -29,12 +29,11 @@ def exact_mean(c: Column | str, scale: int = RATING_SCALE) -> Column:
 def exact_stddev(c: Column | str, scale: int = RATING_SCALE) -> Column:
     """Sample standard deviation computed from exact integer sums; null below two values."""
     x = _tenths(c, scale)
-    n = F.count(as_col(c))
-    s1 = F.sum(x)
-    s2 = F.sum(x * x)
+    # Decimals, as the products outgrow 64 bits from some 40 million rows on.
+    n, s1, s2 = (v.cast("decimal(19,0)") for v in (F.count(as_col(c)), F.sum(x), F.sum(x * x)))
     # n * sum(x^2) - sum(x)^2 is an exact integer, never negative.
     num = (n * s2 - s1 * s1).cast("double")
-    den = (n * (n - 1)).cast("double") * float(scale * scale)
+    den = n.cast("double") * (n - 1).cast("double") * float(scale * scale)
     return F.when(n > 1, F.sqrt(num / den))
 
 

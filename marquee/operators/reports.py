@@ -241,12 +241,12 @@ def rating_votes_correlation(works: DataFrame) -> DataFrame:
     lv = F.log1p(F.col("votes").cast("double"))
     agg = works.groupBy("type").agg(
         F.count(F.lit(1)).alias("works"),
-        F.corr(F.col("rating"), lv).alias("_r"),
-        F.stddev_pop("rating").alias("_sr"),
-        F.stddev_pop(lv).alias("_sv"),
+        F.covar_pop(F.col("rating"), lv).alias("_cov"),
+        (F.stddev_pop("rating") * F.stddev_pop(lv)).alias("_spread"),
+        ((F.min("rating") < F.max("rating")) & (F.min("votes") < F.max("votes"))).alias("_varied"),
     )
-    ok = (F.col("works") >= 2) & (F.col("_sr") > 0) & (F.col("_sv") > 0)
-    return agg.select("type", "works", F.when(ok, F.col("_r")).alias("correlation"))
+    r = F.try_divide(F.col("_cov"), F.col("_spread"))
+    return agg.select("type", "works", F.when(F.col("_varied"), r).alias("correlation"))
 
 
 def rating_percentiles(movies: DataFrame, group: str = "genre") -> DataFrame:

@@ -274,3 +274,25 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_correlation_of_constant_ratings_is_null(spark):
+    from marquee.operators.reports import rating_votes_correlation
+
+    works = spark.createDataFrame(
+        [("Movie", 7.0, 10), ("Movie", 7.0, 20), ("TV Show", 6.0, 10), ("TV Show", 8.0, 1000)],
+        "type string, rating double, votes int",
+    )
+    got = {r.type: r.correlation for r in rating_votes_correlation(works).collect()}
+    assert got["Movie"] is None
+    assert abs(got["TV Show"] - 1) < 1e-12
+
+
+def test_deviation_of_very_large_groups(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.stats import exact_stddev
+
+    # Ratings of 9.0 and 10.0 in equal numbers deviate by one half.
+    rows = spark.range(60_000_000).select((F.col("id") % 2 + 9.0).alias("rating"))
+    assert abs(rows.agg(exact_stddev("rating")).first()[0] - 0.5) < 1e-6
