@@ -4,25 +4,18 @@
   merge map-side, so a hot group costs one small sketch per task.
 - Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``), whose
   answers are values of the data within 1/accuracy of the wanted rank.
-- Frequent words use mergeable Misra-Gries summaries: each task keeps at most
-  ``counters`` words with under-counts of at most (its words)/(counters + 1);
-  summing the task summaries keeps the total under-count below
-  T/(counters + 1) for T words in all. Only the summaries are shuffled.
+- Frequent words use ``approx_top_k``, whose summaries of ``tracked`` words merge
+  map-side; only the summaries are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import ship_with_tasks
-
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
-HEAVY_COUNTERS = 5_000
+TRACKED_WORDS = 10_000
 
 
 def approx_distinct(df: DataFrame, group: list[str], col: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -50,30 +43,12 @@ def approx_quartiles(
     )
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "estimate": summary.values})
-
-    return summarize
-
+def heavy_hitters(words: DataFrame, n: int = 20, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """The ``n`` most frequent words with their estimated counts, from a one-pass summary.
 
-def heavy_hitters(words: DataFrame, n: int = 20, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """The ``n`` most frequent words by a one-pass mergeable summary.
-
-    Each estimate under-counts its word by at most T/(counters + 1).
+    The estimates are exact while there are fewer than about ``tracked`` words.
     """
-    summaries = words.select("word").mapInPandas(
-        _misra_gries(counters), "word string, estimate long"
+    top = words.agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("estimated_count")
     )
-    merged = summaries.groupBy("word").agg(F.sum("estimate").cast("double").alias("estimated_count"))
-    return merged.orderBy(F.col("estimated_count").desc(), F.col("word").asc()).limit(n)
-
-
-ship_with_tasks(__name__)

@@ -26,6 +26,12 @@ def on_time(allowance_days: int = ALLOWANCE_DAYS) -> Column:
     return F.unix_micros(F.col("loaded_at")) < _deadline(allowance_days)
 
 
+def is_final(day: str, loaded_to: str, allowance_days: int = ALLOWANCE_DAYS) -> Column:
+    """True once loads reach the end of ``day`` plus the allowance."""
+    deadline = F.unix_date(F.col(day)).cast("long") + F.lit(1 + allowance_days)
+    return F.unix_micros(F.col(loaded_to)) >= deadline * F.lit(MICROS_PER_DAY)
+
+
 def daily_counts(clean: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
     """On-time listings per (UTC scrape day, type)."""
     return (

@@ -17,9 +17,6 @@ from marquee.functions.text import CAST_MARKER, cast_pieces, is_credit
 
 # A title with more distinct credits than this is split into buckets of about this size.
 PAIR_BUCKET_SIZE = 256
-# At most this many large titles are broadcast to their rows; above it the bucket
-# counts are attached with a shuffle join instead.
-MAX_BROADCAST_TITLES = 100_000
 
 
 def explode_cast(
@@ -65,7 +62,6 @@ def cooccurrence_pairs(
     group: str = "title",
     item: str = "actor",
     bucket_size: int = PAIR_BUCKET_SIZE,
-    max_broadcast_groups: int = MAX_BROADCAST_TITLES,
 ) -> DataFrame:
     """Every unordered pair of different items within a group, once per group.
 
@@ -76,17 +72,11 @@ def cooccurrence_pairs(
     A larger group with m items is split into b = ceil(m / bucket_size) buckets by
     a hash of the item; bucket pair (i, j), i <= j, becomes one join key, so each
     task compares at most two buckets. The list of large groups is small (at most
-    rows / bucket_size) and is broadcast only when it holds at most
-    ``max_broadcast_groups`` groups; beyond that it is joined with a shuffle.
+    rows / bucket_size); adaptive execution chooses how to join it.
     """
     base = credits.filter(F.col(group).isNotNull()).select(group, item)
     large = _bucket_counts(base, group, bucket_size)
-    n_large = large.count()
-    if n_large == 0:
-        keyed = base.withColumn("_b", F.lit(1))
-    else:
-        side = F.broadcast(large) if n_large <= max_broadcast_groups else large
-        keyed = base.join(side, group, "left").withColumn("_b", F.coalesce("_b", F.lit(1)))
+    keyed = base.join(large, group, "left").withColumn("_b", F.coalesce("_b", F.lit(1)))
     keyed = keyed.withColumn("_s", F.pmod(F.xxhash64(item), F.col("_b")).cast("int"))
     left = keyed.select(
         group,
@@ -112,31 +102,28 @@ def cooccurrence_pairs(
     )
 
 
-def actor_collaborations(listings: DataFrame, **pair_options) -> DataFrame:
-    """Collaboration network: per unordered actor pair, the number of shared titles.
+def collaboration_pairs(listings: DataFrame, **pair_options) -> DataFrame:
+    """Per unordered actor pair, the number of shared titles, in no order.
 
     Credits are deduplicated per (title, actor) first; the pair count is a
-    partial-then-final hash aggregate. Sorted by count descending.
+    partial-then-final hash aggregate.
     """
     credits = explode_cast(listings).select("title", "actor").distinct()
     pairs = cooccurrence_pairs(credits, **pair_options)
-    return (
-        pairs.groupBy("Actor1", "Actor2")
-        .agg(F.count(F.lit(1)).alias("collaboration_count"))
-        .orderBy(F.col("collaboration_count").desc(), "Actor1", "Actor2")
+    return pairs.groupBy("Actor1", "Actor2").agg(F.count(F.lit(1)).alias("collaboration_count"))
+
+
+def actor_collaborations(listings: DataFrame, **pair_options) -> DataFrame:
+    """Collaboration network as a report: ``collaboration_pairs`` by count descending."""
+    return collaboration_pairs(listings, **pair_options).orderBy(
+        F.col("collaboration_count").desc(), "Actor1", "Actor2"
     )
 
 
 def undirected_edges(collaborations: DataFrame) -> DataFrame:
     """Each pair seen from both sides: actor, partner, weight."""
-    a = collaborations.select(
-        F.col("Actor1").alias("actor"),
-        F.col("Actor2").alias("partner"),
-        F.col("collaboration_count").alias("weight"),
-    )
-    b = collaborations.select(
-        F.col("Actor2").alias("actor"),
-        F.col("Actor1").alias("partner"),
-        F.col("collaboration_count").alias("weight"),
-    )
-    return a.unionByName(b)
+    ends = [
+        F.struct(F.col(a).alias("actor"), F.col(b).alias("partner"), F.col("collaboration_count").alias("weight"))
+        for a, b in (("Actor1", "Actor2"), ("Actor2", "Actor1"))
+    ]
+    return collaborations.select(F.inline(F.array(*ends)))

@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     CountVectorizer,
+    HashingTF,
     Imputer,
     OneHotEncoder,
     RegexTokenizer,
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import genre_pieces
 
 HOLDOUT_MOD = 10
-VOCABULARY = 1 << 16
+WORD_BUCKETS = 1 << 18
 MIN_RATING = 1.0
 MAX_RATING = 10.0
 
@@ -99,8 +100,10 @@ def predict_rating(clean: DataFrame, seed: int = 7) -> DataFrame:
         "left",
     ).withColumns(
         {
-            "title_mean": (F.coalesce("_s", F.lit(0.0)) - F.col("rating") + F.lit(3.0 * overall))
-            / (F.coalesce("_n", F.lit(1)) - 1 + F.lit(3.0)),
+            "title_mean": F.coalesce(
+                (F.col("_s") - F.col("rating") + F.lit(3.0 * overall)) / (F.col("_n") - 1 + F.lit(3.0)),
+                F.lit(overall),
+            ),
             "title_n": F.coalesce(F.col("_n") - 1, F.lit(0)).cast("double"),
         }
     ).drop("_s", "_n")
@@ -143,9 +146,9 @@ def genre_labels(listings: DataFrame) -> DataFrame:
 def predict_genres(listings: DataFrame) -> DataFrame:
     """Fit a multinomial naive Bayes on description words; guess one genre per held-out listing.
 
-    Features are word presence over a vocabulary of the ``VOCABULARY`` most
-    frequent words seen in at least two training descriptions, which bounds
-    the model (genres x vocabulary) whatever the data size. Training rows are
+    Features are the presence of words hashed to ``WORD_BUCKETS`` buckets: every
+    word counts, and the model (genres x buckets) has the same size whatever
+    the data. Training rows are
     (description, label) pairs, one per label of a training listing;
     held-out listings are scored from their description only.
     """
@@ -159,9 +162,7 @@ def predict_genres(listings: DataFrame) -> DataFrame:
         stages=[
             RegexTokenizer(inputCol="description", outputCol="tokens", pattern="[^a-z]+", toLowercase=True),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
-            CountVectorizer(
-                inputCol="words", outputCol="features", minDF=2.0, vocabSize=VOCABULARY, binary=True
-            ),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
         ]
     ).fit(train)
     model = NaiveBayes(featuresCol="features", labelCol="label_i", modelType="multinomial", smoothing=1.0).fit(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 MICROS_PER_SECOND = 1_000_000
 LATE_AFTER_MICROS = 24 * 3600 * MICROS_PER_SECOND
@@ -18,12 +18,16 @@ def column_profile(df: DataFrame) -> DataFrame:
     them. Lengths are in code points and only for string columns. Values of
     other types are compared through their exact text form.
     """
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)}
     string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     long = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                    F.struct(
+                        F.lit(c).alias("column"),
+                        (F.unix_micros(c) if c in times else F.col(c)).cast("string").alias("value"),
+                    )
                     for c in df.columns
                 ]
             )

@@ -30,9 +30,22 @@ def clean_listings(
     return cleaning.clean_catalog(read_listings(spark, data_dir, columns))
 
 
-def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned catalog: one row per distinct listing, no row dropped."""
-    return clean_listings(spark, data_dir, ALL_COLUMNS)
+def clean_deliveries(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = CORE_COLUMNS
+) -> DataFrame:
+    """Cleaned listings with their re-delivered copies, for rankings that keep one row anyway."""
+    return cleaning.clean_catalog(read_listings(spark, data_dir, columns, merge_copies=False))
+
+
+def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned catalog, one row per distinct listing, and return the table.
+
+    A rerun with the same ``out_dir`` replaces the table.
+    """
+    path = f"{out_dir or new_run_dir(spark, 'clean-catalog')}/catalog"
+    clean = clean_listings(spark, data_dir, ALL_COLUMNS)
+    clean.write.mode("overwrite").parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
 
 
 def fill_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,20 +83,20 @@ def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-rated listing per genre and movie title: the base of the genre reports."""
-    return ranking.unique_movies_per_genre(genres.explode_genres(clean_listings(spark, data_dir)))
+    return ranking.unique_movies_per_genre(genres.explode_genres(clean_deliveries(spark, data_dir)))
 
 
 def top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated movies per genre, one listing per title."""
     movies = ranking.unique_movies_per_genre(
-        genres.explode_genres(clean_listings(spark, data_dir))
+        genres.explode_genres(clean_deliveries(spark, data_dir))
     )
     return ranking.top_rated_by_genre(movies, n=10)
 
 
 def deduplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole listing per work (title, type, year) among listings with rating and votes."""
-    return ranking.deduplicate_works(clean_listings(spark, data_dir, ALL_COLUMNS))
+    return ranking.deduplicate_works(clean_deliveries(spark, data_dir, ALL_COLUMNS))
 
 
 def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +107,7 @@ def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating spread per genre with more than five movies."""
     movies = ranking.unique_movies_per_genre(
-        genres.explode_genres(clean_listings(spark, data_dir))
+        genres.explode_genres(clean_deliveries(spark, data_dir))
     )
     return reports.genre_diversity(movies)
 
@@ -106,12 +119,12 @@ def certification_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies against TV shows: works, rating statistics and votes per type."""
-    return reports.type_summary(ranking.deduplicate_works(clean_listings(spark, data_dir)))
+    return reports.type_summary(ranking.deduplicate_works(clean_deliveries(spark, data_dir)))
 
 
 def type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies against TV shows per start year: works, mean rating and votes."""
-    return reports.type_trends(ranking.deduplicate_works(clean_listings(spark, data_dir)))
+    return reports.type_trends(ranking.deduplicate_works(clean_deliveries(spark, data_dir)))
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +171,7 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of actors credited on a common title, with the number of shared titles."""
-    listings = read_listings(spark, data_dir, ["title", "stars"])
+    listings = read_listings(spark, data_dir, ["title", "stars"], merge_copies=False)
     return cast.actor_collaborations(listings)
 
 
@@ -179,12 +192,12 @@ def genre_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated works and mean rating per genre, type and start year."""
-    return reports.genre_year_trends(ranking.deduplicate_works(clean_listings(spark, data_dir)))
+    return reports.genre_year_trends(ranking.deduplicate_works(clean_deliveries(spark, data_dir)))
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works, mean and best rating and total votes per type and decade."""
-    return reports.decade_summary(ranking.deduplicate_works(clean_listings(spark, data_dir)))
+    return reports.decade_summary(ranking.deduplicate_works(clean_deliveries(spark, data_dir)))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +212,7 @@ def multi_listing_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_voted_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most voted works."""
-    return ranking.most_voted_works(ranking.deduplicate_works(clean_listings(spark, data_dir)))
+    return ranking.most_voted_works(ranking.deduplicate_works(clean_deliveries(spark, data_dir)))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,14 +222,14 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_votes_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, the correlation of a work's rating with the logarithm of its votes."""
-    works = ranking.deduplicate_works(clean_listings(spark, data_dir))
+    works = ranking.deduplicate_works(clean_deliveries(spark, data_dir))
     return reports.rating_votes_correlation(works)
 
 
 def rating_percentiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank quartiles and median of movie ratings per genre."""
     movies = ranking.unique_movies_per_genre(
-        genres.explode_genres(clean_listings(spark, data_dir))
+        genres.explode_genres(clean_deliveries(spark, data_dir))
     )
     return reports.rating_percentiles(movies)
 
@@ -280,7 +293,9 @@ def top_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_collaborators_per_actor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each actor, the five partners sharing the most titles."""
-    edges = cast.undirected_edges(actor_collaborations(spark, data_dir))
+    edges = cast.undirected_edges(
+        cast.collaboration_pairs(read_listings(spark, data_dir, ["title", "stars"], merge_copies=False))
+    )
     top = ranking.top_n_per_group(
         edges, ["actor"], [F.col("weight").desc(), F.col("partner").asc()], 5
     )
@@ -289,7 +304,9 @@ def top_collaborators_per_actor(spark: SparkSession, data_dir: str) -> DataFrame
 
 def actor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: distinct collaborators and total shared titles."""
-    edges = cast.undirected_edges(actor_collaborations(spark, data_dir))
+    edges = cast.undirected_edges(
+        cast.collaboration_pairs(read_listings(spark, data_dir, ["title", "stars"], merge_copies=False))
+    )
     return edges.groupBy("actor").agg(
         F.count(F.lit(1)).alias("collaborators"),
         F.sum("weight").alias("shared_titles_total"),
@@ -336,7 +353,7 @@ def actor_first_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     The title giving that year is the first in code-point order among the
     actor's works of that year. Works without a year or title are left out.
     """
-    works = ranking.deduplicate_works(clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",)))
+    works = ranking.deduplicate_works(clean_deliveries(spark, data_dir, CORE_COLUMNS + ("stars",)))
     works = works.filter(F.col("year").isNotNull() & F.col("title").isNotNull())
     credits = cast.explode_cast(works.select("row_id", "title", "stars", "year"), keep=("year",))
     return credits.groupBy("actor").agg(

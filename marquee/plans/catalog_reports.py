@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cast, cleaning, genres, ranking, reports, words
 from marquee.session import delete_own, new_run_dir
-from marquee.sources.report_csv import READ_OPTIONS, write_report_csv
+from marquee.sources.catalog_csv import read_catalog_csv_folder
+from marquee.sources.report_csv import write_report_csv
 
 REPORTS = (
     "task1_cleaned_data",
@@ -51,11 +52,6 @@ PARALLEL_REPORTS = frozenset(
 )
 
 
-def count_report_rows(spark: SparkSession, path: str) -> int:
-    """Data rows of a written report folder, header excluded (reads it back)."""
-    return spark.read.options(**READ_OPTIONS).csv(path).count()
-
-
 def write_counted(df: DataFrame, path: str, name: str, single_file: bool) -> int:
     """Write a report folder and return the rows written, counted in the same pass."""
     seen = Observation(name)
@@ -137,3 +133,8 @@ def run_reports(
             df.unpersist()
         delete_own(spark, stage)
     return spark.createDataFrame(written, "report string, rows bigint")
+
+
+def report_on_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """All ten reports on the catalog CSV files of ``csv_dir``, written under ``out_dir``."""
+    return run_reports(spark, read_catalog_csv_folder(spark, csv_dir), out_dir)

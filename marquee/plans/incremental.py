@@ -1,145 +1,89 @@
 """Batch-by-batch loads that resume after a stop: the clean catalog and the works table.
 
-Both jobs walk the listings' ``batch_id`` values in increasing order and keep
-a commit log: one marker file per committed batch under ``state_dir``. A
-restart reads the log and resumes after the last committed batch.
-
-- The clean catalog is partitioned by ``batch_id``. A batch is written with a
-  dynamic partition overwrite, so reprocessing it replaces its own partition
-  and never adds rows. Row ids already stored by earlier batches are removed
-  with an anti-join on ``row_id`` before the write.
-- The works table keeps one winning listing per (title, type, year). Merging a
-  batch writes a new version of the table (the best row per key over the old
-  version and the batch), then commits. Readers and restarts only see
-  committed versions, and merging a batch twice gives the same table. A run
-  removes the versions it wrote itself once two newer ones are committed.
-
-``batches_per_step`` lets a backlog be consumed a few batches per commit: the
-batches of a step are merged in one Spark job, in order, and the resume point
-is always the last batch of a committed step.
+Both jobs walk the listings' ``batch_id`` values in increasing order, one batch
+per step. A step writes the rows of its own batch as one partition of the
+target, then records the batch as an empty marker file under ``state_dir``. A
+restart reads the markers and goes on with the next batch. Loading a batch
+again replaces its partition, so it never adds rows. Re-delivered copies of a
+listing come in the same batch and are merged within it.
+
+A step thus costs its own rows only, however large the target has grown. The
+works table holds the best listings of each batch; readers see the best of
+those per work.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import CLEAN_COLUMNS, clean_catalog
-from marquee.operators.ranking import best_per_group, rating_order
-from marquee.session import delete_own, list_names, path_exists, touch
-
-WORK_KEY = ("title", "type", "year")
-
-
-def _batch_ids(listings: DataFrame) -> list[int]:
-    # One value per load batch (a day), so the list stays small.
-    return sorted(r[0] for r in listings.select("batch_id").distinct().collect())
-
-
-def _committed(spark: SparkSession, state_dir: str) -> set[int]:
-    names = list_names(spark, os.path.join(state_dir, "commits"))
-    return {int(n) for n in names if n.isdigit()}
+from marquee.operators.ranking import deduplicate_works
+from marquee.session import list_names, path_exists, touch
 
 
-def _commit(spark: SparkSession, state_dir: str, batch_id: int) -> None:
-    touch(spark, os.path.join(state_dir, "commits", str(batch_id)))
-
-
-def _steps(pending: list[int], size: int) -> list[list[int]]:
-    return [pending[i : i + size] for i in range(0, len(pending), size)]
-
-
-def load_catalog_incrementally(
+def _load_by_batch(
     spark: SparkSession,
     listings: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
     target: str,
     state_dir: str,
-    batches_per_step: int = 1,
-    stop_after_steps: int | None = None,
+    stop_after: int | None,
 ) -> DataFrame:
-    """Load cleaned listings batch by batch into ``target``; return the target table.
-
-    ``stop_after_steps`` stops the run early (as a crash would), for restarts.
-    """
-    done = _committed(spark, state_dir)
-    pending = [b for b in _batch_ids(listings) if b not in done]
-    for n, step in enumerate(_steps(pending, batches_per_step)):
-        if stop_after_steps is not None and n >= stop_after_steps:
-            break
-        # Copies of a listing are equal in every column.
-        rows = clean_catalog(listings.filter(F.col("batch_id").isin(step)).distinct())
-        if path_exists(spark, target):
-            earlier = spark.read.parquet(target).filter(F.col("batch_id") < min(step))
-            rows = rows.join(earlier.select("row_id"), "row_id", "left_anti")
-        # A row id seen in two batches of one step is kept in the earlier batch.
-        first = rows.groupBy("row_id").agg(F.min("batch_id").alias("_first"))
-        rows = rows.join(first, "row_id").filter(F.col("batch_id") == F.col("_first")).drop("_first")
+    """Write ``prepare`` of each batch not yet recorded; return all that is stored."""
+    commits = os.path.join(state_dir, "commits")
+    done = {int(n) for n in list_names(spark, commits) if n.isdigit()}
+    # One value per load batch (a day), so the list stays small.
+    known = sorted(r[0] for r in listings.select("batch_id").distinct().collect())
+    for batch_id in [b for b in known if b not in done][:stop_after]:
         (
-            rows.select(*CLEAN_COLUMNS)
+            prepare(listings.filter(F.col("batch_id") == batch_id))
+            .select(*CLEAN_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(target)
         )
-        for b in step:
-            _commit(spark, state_dir, b)
-    return _read_catalog(spark, target)
+        touch(spark, os.path.join(commits, str(batch_id)))
+    empty = clean_catalog(listings).select(*CLEAN_COLUMNS)
+    if not path_exists(spark, target):
+        return empty.limit(0)
+    return spark.read.schema(empty.schema).parquet(target).select(*CLEAN_COLUMNS)
 
 
-def _read_catalog(spark: SparkSession, target: str) -> DataFrame:
-    """The target table; its partition column comes back as the catalog's bigint."""
-    stored = spark.read.parquet(target)
-    return stored.withColumn("batch_id", F.col("batch_id").cast("long")).select(*CLEAN_COLUMNS)
-
+def load_catalog_incrementally(
+    spark: SparkSession,
+    listings: DataFrame,
+    target: str,
+    state_dir: str,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Load cleaned listings batch by batch into ``target``; return the target table.
 
-def _latest_version(spark: SparkSession, state_dir: str) -> int | None:
-    done = _committed(spark, state_dir)
-    return max(done) if done else None
+    ``stop_after`` ends the run after that many batches; the next run goes on there.
+    """
+    return _load_by_batch(
+        spark, listings, lambda batch: clean_catalog(batch.distinct()), target, state_dir, stop_after
+    )
 
 
 def upsert_works_incrementally(
     spark: SparkSession,
     listings: DataFrame,
-    table_dir: str,
+    target: str,
     state_dir: str,
-    batches_per_step: int = 1,
-    stop_after_steps: int | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
-    """Merge each batch into the works table under ``table_dir``; return the current table.
+    """Merge each batch into the works table ``target``; return one row per work.
 
-    Only listings with a rating and parsed votes take part. Per key the stored
-    row is replaced by a better one: higher rating, then more votes, then
-    smaller row_id.
+    Only listings with a rating and parsed votes take part. A work's listing
+    gives way to a better one: higher rating, then more votes, then smaller
+    row_id.
     """
-    latest = _latest_version(spark, state_dir)
-    pending = [b for b in _batch_ids(listings) if latest is None or b > latest]
-    order = rating_order(("row_id",))
-    written: set[int] = set()
-    previous_own: int | None = None
-    for n, step in enumerate(_steps(pending, batches_per_step)):
-        if stop_after_steps is not None and n >= stop_after_steps:
-            break
-        batch = clean_catalog(listings.filter(F.col("batch_id").isin(step))).filter(
-            F.col("rating").isNotNull() & F.col("votes").isNotNull()
-        )
-        if latest is not None:
-            batch = batch.unionByName(
-                spark.read.parquet(os.path.join(table_dir, f"v{latest}"))
-            )
-        merged = best_per_group(batch.distinct(), list(WORK_KEY), order)
-        version = max(step)
-        merged.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(table_dir, f"v{version}")
-        )
-        _commit(spark, state_dir, version)
-        # Keep the two newest versions; drop older ones this call wrote.
-        if previous_own is not None and latest is not None and previous_own < latest:
-            delete_own(spark, os.path.join(table_dir, f"v{previous_own}"))
-        previous_own = latest if latest in written else None
-        written.add(version)
-        latest = version
-    if latest is None:
-        return clean_catalog(listings).limit(0)
-    return spark.read.parquet(os.path.join(table_dir, f"v{latest}")).select(*CLEAN_COLUMNS)
+    stored = _load_by_batch(
+        spark, listings, lambda batch: deduplicate_works(clean_catalog(batch)), target, state_dir, stop_after
+    )
+    return deduplicate_works(stored)

@@ -15,9 +15,6 @@ from marquee.plans import incremental
 from marquee.session import new_run_dir
 from marquee.sources.tables import read_table, read_vote_snapshots
 
-# Batches committed together when catching up a backlog; see marquee.plans.incremental.
-CATCH_UP_BATCHES = 32
-
 
 def incremental_catalog_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -29,7 +26,6 @@ def incremental_catalog_load(
         read_table(spark, data_dir, "listings"),
         os.path.join(root, "catalog"),
         os.path.join(root, "state"),
-        batches_per_step=CATCH_UP_BATCHES,
     )
 
 
@@ -41,7 +37,6 @@ def upsert_works(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         read_table(spark, data_dir, "listings"),
         os.path.join(root, "works"),
         os.path.join(root, "state"),
-        batches_per_step=CATCH_UP_BATCHES,
     )
 
 

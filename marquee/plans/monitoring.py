@@ -11,7 +11,7 @@ from marquee.operators.cast import explode_cast
 from marquee.operators.genres import explode_genres
 from marquee.operators.ranking import unique_movies_per_genre
 from marquee.operators.words import content_words
-from marquee.plans.catalog import CORE_COLUMNS, clean_listings
+from marquee.plans.catalog import CORE_COLUMNS, clean_deliveries, clean_listings
 from marquee.sources.tables import read_listings, read_table, read_vote_snapshots
 
 
@@ -76,7 +76,7 @@ def approx_distinct_actors_by_genre(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate rating quartiles of movies per genre, values of the data."""
-    movies = unique_movies_per_genre(explode_genres(clean_listings(spark, data_dir)))
+    movies = unique_movies_per_genre(explode_genres(clean_deliveries(spark, data_dir)))
     return approx.approx_quartiles(movies, "genre", "rating")
 
 

@@ -90,17 +90,21 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def read_listings(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] | None = None,
+    merge_copies: bool = True,
 ) -> DataFrame:
     """Distinct raw listings, one row per ``row_id``, with ``columns`` (default all).
 
     The columns are selected before the copies are merged, so the Parquet scan
-    reads only them.
+    reads only them. Callers whose next step keeps one row per group, or distinct
+    values, save a shuffle with ``merge_copies=False``.
     """
     raw = read_table(spark, data_dir, "listings")
     if columns is not None:
         raw = raw.select("row_id", *[c for c in columns if c != "row_id"])
-    return distinct_by_key(raw, "row_id")
+    return distinct_by_key(raw, "row_id") if merge_copies else raw
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:

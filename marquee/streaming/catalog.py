@@ -21,13 +21,11 @@ from pyspark.sql.types import StructType
 from marquee.functions.stats import exact_mean
 from marquee.operators import arrivals, reports
 from marquee.operators.cleaning import CLEAN_COLUMNS, clean_catalog
-from marquee.operators.ranking import best_per_group, deduplicate_works, rating_order
+from marquee.operators.ranking import deduplicate_works
 from marquee.operators.words import content_words
 from marquee.sources.tables import LISTINGS_SCHEMA, VOTE_SNAPSHOTS_SCHEMA
 from marquee.streaming.sinks import EpochPartitionedTable, VersionedTable
 
-WORK_KEY = ["title", "type", "year"]
-
 
 def read_landed(
     spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None
@@ -53,6 +51,11 @@ def read_landed_snapshots(
     return read_landed(spark, folder, VOTE_SNAPSHOTS_SCHEMA, files_per_trigger)
 
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    """An empty table with the columns of a stream."""
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
 def run_until_caught_up(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -87,9 +90,7 @@ def stream_clean_catalog(
         sink.write(clean_catalog(batch), epoch)
 
     run_until_caught_up(listings.dropDuplicates(["row_id"]), on_batch, checkpoint)
-    return sink.read(clean_catalog(listings.sparkSession.createDataFrame([], listings.schema))).select(
-        *CLEAN_COLUMNS
-    )
+    return sink.read(clean_catalog(_no_rows(listings))).select(*CLEAN_COLUMNS)
 
 
 def stream_certification_ratings(
@@ -128,25 +129,19 @@ def stream_title_word_frequency(
 def stream_type_trends(
     spark: SparkSession, listings: DataFrame, works_dir: str, checkpoint: str
 ) -> DataFrame:
-    """Keep the best listing per work as a versioned table; return the yearly trends.
+    """Keep the best listings of every micro-batch; return the yearly trends of the best per work.
 
-    Each micro-batch merges its best candidates with the latest committed
-    works version (highest rating, then votes, then smallest row_id), so a
-    better late listing replaces the old one, and trends are computed from
-    the works kept.
+    A micro-batch appends its own best listing per work (highest rating, then
+    votes, then smallest row_id). Which one counts is settled on reading, so a
+    better late listing replaces the old one.
     """
-    works = VersionedTable(spark, works_dir)
+    works = EpochPartitionedTable(spark, works_dir)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        candidates = deduplicate_works(clean_catalog(batch.distinct()))
-        old = works.latest_before(epoch)
-        if old is not None:
-            candidates = candidates.unionByName(old.select(*candidates.columns))
-        merged = best_per_group(candidates, WORK_KEY, rating_order(("row_id",)))
-        works.write(merged, epoch)
+        works.write(deduplicate_works(clean_catalog(batch)), epoch)
 
     run_until_caught_up(listings, on_batch, checkpoint)
-    return reports.type_trends(works.read())
+    return reports.type_trends(deduplicate_works(works.read(clean_catalog(_no_rows(listings)))))
 
 
 def stream_daily_scrape_counts(
@@ -162,22 +157,30 @@ def stream_daily_scrape_counts(
     On time means loaded before the end of the scrape day plus the allowance;
     the rule reads only the row's own timestamps, so the counts do not depend
     on how rows are cut into micro-batches. Each epoch writes its partial
-    counts and its late rows to its own partitions; counts are summed on read.
+    counts and its late rows to its own partitions. A day is returned once it
+    is final: when a listing loaded at or after its deadline has been seen.
     """
-    clean = clean_catalog(listings.dropDuplicates(["row_id"]))
     counts_sink = EpochPartitionedTable(spark, counts_dir)
     late_sink = EpochPartitionedTable(spark, late_dir)
 
+    def counted(clean: DataFrame) -> DataFrame:
+        # The row without a day tells how far the epoch's loads reach.
+        reach = clean.agg(F.max("loaded_at").alias("loaded_to")).filter("loaded_to is not null")
+        return arrivals.daily_counts(clean, allowance_days).unionByName(reach, allowMissingColumns=True)
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        counts_sink.write(arrivals.daily_counts(batch, allowance_days), epoch)
+        counts_sink.write(counted(batch), epoch)
         late_sink.write(arrivals.late_rows(batch, allowance_days), epoch)
 
-    run_until_caught_up(clean, on_batch, checkpoint)
+    run_until_caught_up(clean_catalog(listings.dropDuplicates(["row_id"])), on_batch, checkpoint)
+    none = clean_catalog(_no_rows(listings))
+    stored = counts_sink.read(counted(none))
+    reached = stored.agg(F.max("loaded_to").alias("loaded_to"))
     counts = (
-        counts_sink.read()
+        stored.filter("day is not null")
         .groupBy("day", "type")
         .agg(F.sum("listings").cast("long").alias("listings"))
+        .join(F.broadcast(reached), arrivals.is_final("day", "loaded_to", allowance_days))
+        .drop("loaded_to")
     )
-    return counts, late_sink.read()
-
-
+    return counts, late_sink.read(arrivals.late_rows(none, allowance_days))

@@ -40,12 +40,11 @@ class EpochPartitionedTable:
             .parquet(self.path)
         )
 
-    def read(self, schema_of: DataFrame | None = None) -> DataFrame:
+    def read(self, like: DataFrame) -> DataFrame:
+        """All rows written so far, with the columns of ``like``."""
         if not self.exists():
-            if schema_of is None:
-                raise FileNotFoundError(self.path)
-            return schema_of.limit(0)
-        return self.spark.read.parquet(self.path).drop(EPOCH)
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet(self.path).select(*like.columns)
 
 
 class VersionedTable:

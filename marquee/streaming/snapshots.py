@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.snapshots import WORK, latest_per_work, type_snapshots
 from marquee.streaming.catalog import run_until_caught_up
-from marquee.streaming.sinks import VersionedTable
+from marquee.streaming.sinks import EpochPartitionedTable
 
 
 def merge_latest(current: DataFrame) -> DataFrame:
@@ -26,19 +26,20 @@ def merge_latest(current: DataFrame) -> DataFrame:
 def stream_latest_work_scores(
     spark: SparkSession, raw_snapshots: DataFrame, table_dir: str, checkpoint: str
 ) -> DataFrame:
-    """Upsert the latest snapshot per work into a versioned table as snapshots arrive.
+    """Keep the latest snapshot per work of every micro-batch; return the latest of all.
 
-    Re-delivered snapshot ids are dropped by a streaming ``dropDuplicates``; a
-    late snapshot only replaces the stored one if it was captured later.
+    Re-delivered snapshot ids are dropped by a streaming ``dropDuplicates``. A
+    micro-batch appends one row per work it names; a late snapshot only counts
+    if it was captured later than the others.
     """
-    table = VersionedTable(spark, table_dir)
+    table = EpochPartitionedTable(spark, table_dir)
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = latest_per_work(type_snapshots(batch))
-        old = table.latest_before(epoch)
-        if old is not None:
-            fresh = fresh.unionByName(old)
-        table.write(merge_latest(fresh), epoch)
+    def latest(snapshots: DataFrame) -> DataFrame:
+        return latest_per_work(type_snapshots(snapshots))
 
-    run_until_caught_up(raw_snapshots.dropDuplicates(["snapshot_id"]), on_batch, checkpoint)
-    return table.read()
+    run_until_caught_up(
+        raw_snapshots.dropDuplicates(["snapshot_id"]),
+        lambda batch, epoch: table.write(latest(batch), epoch),
+        checkpoint,
+    )
+    return merge_latest(table.read(latest(spark.createDataFrame([], raw_snapshots.schema))))

@@ -7,8 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.arrivals import is_final
+from marquee.operators.cleaning import clean_catalog
+from marquee.operators.ranking import deduplicate_works
 from marquee.plans import catalog, incremental
-from marquee.sources.tables import read_table
+from marquee.sources.tables import LISTINGS_SCHEMA, read_table
 from marquee.streaming import catalog as streaming
 
 
@@ -21,45 +24,53 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_incremental_catalog_load_resumes(spark, small, scratch):
-    listings = read_table(spark, small, "listings")
-    target, state = os.path.join(scratch, "t"), os.path.join(scratch, "s")
-    part = incremental.load_catalog_incrementally(
-        spark, listings, target, state, batches_per_step=64, stop_after_steps=2
-    )
-    stopped = part.count()
-    assert 0 < stopped < 500
-    loaded = incremental.load_catalog_incrementally(spark, listings, target, state, batches_per_step=64)
-    want_df = catalog.clean_catalog(spark, small)
-    assert [(f.name, f.dataType) for f in loaded.schema.fields] == [
-        (f.name, f.dataType) for f in want_df.schema.fields
-    ]
-    full = rows(loaded)
-    want = rows(want_df)
-    assert full == want
-    # a rerun finds every batch committed and changes nothing
-    assert rows(incremental.load_catalog_incrementally(spark, listings, target, state, batches_per_step=64)) == want
-
-
-def test_reprocessing_a_committed_batch_changes_nothing(spark, small, scratch):
+@pytest.fixture(scope="module")
+def few(spark, small):
+    """The first thirty load batches."""
     listings = read_table(spark, small, "listings")
-    target, state = os.path.join(scratch, "t"), os.path.join(scratch, "s")
-    incremental.load_catalog_incrementally(spark, listings, target, state, batches_per_step=64)
-    # forget the commit of the first batches, as if the run had stopped before recording them
-    first = sorted(r[0] for r in listings.select("batch_id").distinct().collect())[:3]
-    redo = incremental.load_catalog_incrementally(
-        spark, listings.filter(F.col("batch_id").isin(first)), target, os.path.join(scratch, "s2"),
-        batches_per_step=1,
-    )
-    assert rows(redo) == rows(catalog.clean_catalog(spark, small))
+    days = sorted(r[0] for r in listings.select("batch_id").distinct().collect())
+    return listings.filter(F.col("batch_id") <= days[29])
 
 
-def test_upsert_works_resumes_and_equals_deduplication(spark, small, scratch):
-    listings = read_table(spark, small, "listings")
+def test_incremental_catalog_load_resumes(spark, few, scratch):
+    target, state = os.path.join(scratch, "t"), os.path.join(scratch, "s")
+    part = incremental.load_catalog_incrementally(spark, few, target, state, stop_after=9)
+    assert part.select("batch_id").distinct().count() == 9
+    assert len(os.listdir(os.path.join(state, "commits"))) >= 9
+    want = clean_catalog(few.distinct())
+    loaded = incremental.load_catalog_incrementally(spark, few, target, state)
+    assert loaded.dtypes == want.dtypes
+    assert rows(loaded) == rows(want)
+    # a run that had stopped before recording its batches loads them again
+    again = few.filter(F.col("batch_id") <= few.agg(F.min("batch_id")).first()[0] + 3)
+    incremental.load_catalog_incrementally(spark, again, target, os.path.join(scratch, "s2"))
+    assert rows(incremental.load_catalog_incrementally(spark, few, target, state)) == rows(want)
+
+
+def test_upsert_works_resumes_and_equals_deduplication(spark, few, scratch):
     table, state = os.path.join(scratch, "w"), os.path.join(scratch, "s")
-    incremental.upsert_works_incrementally(spark, listings, table, state, batches_per_step=50, stop_after_steps=2)
-    got = incremental.upsert_works_incrementally(spark, listings, table, state, batches_per_step=50)
-    assert rows(got) == rows(catalog.deduplicate_works(spark, small))
+    incremental.upsert_works_incrementally(spark, few, table, state, stop_after=9)
+    got = incremental.upsert_works_incrementally(spark, few, table, state)
+    assert rows(got) == rows(deduplicate_works(clean_catalog(few)))
+
+
+def test_days_are_counted_once_they_are_final(spark, scratch):
+    empty = spark.createDataFrame([], LISTINGS_SCHEMA)
+    landing = os.path.join(scratch, "landing")
+
+    def land_and_count(*loads):
+        some = spark.createDataFrame(loads, "row_id bigint, scraped_at string, loaded_at string")
+        some = some.select("row_id", *(F.col(c).cast("timestamp").alias(c) for c in ("scraped_at", "loaded_at")))
+        empty.unionByName(some, allowMissingColumns=True).write.mode("append").parquet(landing)
+        stream = streaming.read_landed_listings(spark, landing)
+        folders = (os.path.join(scratch, x) for x in ("counts", "late", "progress"))
+        counts, late = streaming.stream_daily_scrape_counts(spark, stream, *folders)
+        return {str(r.day): r.listings for r in counts.collect()}, [r.row_id for r in late.collect()]
+
+    assert land_and_count((1, "2024-03-01 10:00", "2024-03-01 12:00")) == ({}, [])
+    assert land_and_count((2, "2024-03-01 11:00", "2024-03-08 12:00")) == ({}, [])
+    last = land_and_count((3, "2024-03-08 23:00", "2024-03-09 00:00"), (4, "2024-03-01 09:00", "2024-03-09 00:00"))
+    assert last == ({"2024-03-01": 2}, [4])
 
 
 def _land(spark, listings, folder, days):
@@ -105,7 +116,9 @@ def test_streams_restart_without_loss_or_duplicates(spark, small, scratch):
     assert rows(top) == rows(catalog.title_word_frequency(spark, small))
     from marquee.plans import monitoring
 
-    assert rows(counts) == rows(monitoring.daily_scrape_counts(spark, small))
+    reached = listings.agg(F.max("loaded_at").alias("to"))
+    days = monitoring.daily_scrape_counts(spark, small).join(reached, is_final("day", "to")).drop("to")
+    assert rows(counts) == rows(days)
     assert rows(late) == rows(monitoring.late_listings(spark, small))
 
 

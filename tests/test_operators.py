@@ -119,7 +119,7 @@ def test_salted_pairs_equal_plain_pairs(spark):
     assert salted == plain
     assert len(plain) == 57 * 56 // 2 + 3
     broadcast_off = {
-        tuple(r) for r in cast.cooccurrence_pairs(credits, bucket_size=5, max_broadcast_groups=0).collect()
+        tuple(r) for r in cast.cooccurrence_pairs(credits, bucket_size=5).collect()
     }
     assert broadcast_off == plain
 

@@ -25,7 +25,7 @@ def _read_schemas(df) -> list[str]:
     "job,columns",
     [
         (catalog.title_word_frequency, {"row_id", "title"}),
-        (catalog.actor_collaborations, {"row_id", "title", "stars"}),
+        (catalog.actor_collaborations, {"title", "stars"}),
         (catalog.classify_type, {"row_id", "year", "certificate"}),
         (catalog.certification_ratings,
          {"row_id", "title", "year", "certificate", "duration", "genre", "rating", "votes"}),
@@ -51,7 +51,7 @@ def test_windows_are_limited_before_the_shuffle(spark, data_root, job):
 
 @pytest.mark.parametrize(
     "job",
-    [catalog.clean_catalog, catalog.top_rated_by_genre, catalog.actor_collaborations,
+    [catalog.clean_listings, catalog.top_rated_by_genre, catalog.actor_collaborations,
      catalog.genre_cooccurrence, catalog.type_trends, catalog.actor_profile,
      monitoring.rating_change_events, monitoring.work_rating_history, monitoring.latest_work_scores],
 )
@@ -62,5 +62,10 @@ def test_no_python_rows_and_no_cartesian(spark, data_root, job):
 
 
 def test_copies_merge_with_a_hash_aggregate(spark, data_root):
-    plan = _plan(catalog.clean_catalog(spark, os.path.join(data_root, "sf0.01")))
+    plan = _plan(catalog.clean_listings(spark, os.path.join(data_root, "sf0.01"), None))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_works_are_ranked_with_one_shuffle(spark, data_root):
+    plan = _plan(catalog.deduplicate_works(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 1
