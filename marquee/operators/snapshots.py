@@ -70,7 +70,7 @@ def daily_growth(snaps: DataFrame) -> DataFrame:
     ).withColumn("growth", (F.col("last_votes") - F.col("first_votes")).cast("long"))
 
 
-def _join_per_day(rows: DataFrame, per_day: DataFrame) -> DataFrame:
+def join_per_day(rows: DataFrame, per_day: DataFrame) -> DataFrame:
     """Attach a per-(work, day) table to its rows, nulls in the work key matching."""
     keys = [*WORK, "day"]
     renamed = per_day.select(
@@ -102,7 +102,7 @@ def _with_previous(rated: DataFrame, value: str) -> DataFrame:
         F.lag("_day_last").over(across).alias("_prev_day_last"),
         F.lead("_day_first_at").over(across).alias("_next_day_first_at"),
     )
-    joined = _join_per_day(inner, days)
+    joined = join_per_day(inner, days)
     return joined.withColumn(
         "previous", F.coalesce("_prev_in_day", "_prev_day_last")
     ).withColumn("next_at", F.coalesce("_next_in_day", "_next_day_first_at")).drop(
@@ -151,7 +151,7 @@ def rating_history(snaps: DataFrame) -> DataFrame:
     per_day = per_day.select(
         *WORK, "day", F.coalesce(F.sum("_starts").over(across), F.lit(0)).alias("_before")
     )
-    runs = _join_per_day(seq, per_day).withColumn(
+    runs = join_per_day(seq, per_day).withColumn(
         "_run", F.col("_before") + F.col("_in_day")
     )
     return runs.groupBy(*WORK, "_run").agg(
