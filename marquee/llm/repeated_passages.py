@@ -33,10 +33,16 @@ def _batch(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, whole: bool) -
     A row that has its key in common with an earlier one of the same batch is
     known to repeat. It gets a key of its own, so that frequent keys spread
     out. With ``whole``, the first one of such rows is known to repeat too.
+    Rows equal in key, document and place are one occurrence and sent once.
     """
     order = np.lexsort([places, ids, keys])
     later = np.zeros(len(order) + 1, bool)
     later[1:-1] = keys[order][1:] == keys[order][:-1]
+    same = later[1:-1] & (ids[order][1:] == ids[order][:-1]) & (places[order][1:] == places[order][:-1])
+    if same.any():
+        once = np.ones(len(order), bool)
+        once[order[1:][same]] = False
+        return _batch(keys[once], ids[once], places[once], whole)
     repeats, known = np.zeros((2, len(order)), bool)
     repeats[order] = later[:-1]
     known[order] = later[:-1] | later[1:] if whole else later[:-1]
@@ -116,7 +122,8 @@ def remove_repeated_passages(documents: DataFrame, digest: bool = False) -> Data
     with ``digest`` it is replaced by its SHA-256, ``kept_sha256``. Null and
     empty texts have no words. Rows with a null ``doc_id`` are returned
     untouched and not compared; rows that share a ``doc_id`` must have the same
-    text. Other columns are ignored.
+    text and count as one document, so each keeps what the others keep. Other
+    columns are ignored.
 
     Exact copies of a text with a smaller ``doc_id`` are settled at once.
     Occurrences that already meet an earlier one within their task are settled

@@ -96,6 +96,16 @@ def test_repeated_passages_equal_a_scan_in_order(documents, texts):
     assert got == want
 
 
+def test_rows_delivered_twice_keep_their_passages(spark):
+    # Made-up texts; the second document holds the passage of the first one after its own.
+    own, other = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    rows = [(1, own), (2, f"{other} {own}")]
+    for partitions in (1, 4):
+        data = spark.createDataFrame(rows * 2, "doc_id bigint, text string").repartition(partitions)
+        got = sorted((r.doc_id, r.n_removed, r.kept) for r in remove_repeated_passages(data).collect())
+        assert got == [(1, 0, own)] * 2 + [(2, 30, other)] * 2
+
+
 def test_mix_meets_every_target(documents):
     rows = mix_sources(documents).join(documents.select("doc_id", "source"), "doc_id").collect()
     assert len(rows) == documents.count()
