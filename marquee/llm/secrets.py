@@ -15,13 +15,28 @@ from pyspark.sql import functions as F
 from marquee.llm.common_words import ALL_COMMON_WORDS
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{20,}={0,2}")
-CREDENTIAL_NAME = re.compile(r"(?:token|secret|passw|api.?key|access.?key|auth|credential|private.?key)", re.I)
+CREDENTIAL_NAME = re.compile(
+    r"(?:token(?!i[sz])|secret(?!ar)|passw|passphrase|pwd|api.?key|access.?key|auth(?!or(?!i[sz]))|credential|private.?key)",
+    re.I,
+)
 HARMLESS_NAME = re.compile(r"(?:example|sample|dummy|placeholder|commit|checksum|digest|uuid|revision)", re.I)
 ASSIGNED = re.compile(r"""[=:]>?\s*["'`]?$""")
+# A credential's name and the value assigned to it: all between quotes, or else all up to a blank.
+NAMED_VALUE = re.compile(
+    CREDENTIAL_NAME.pattern + r"""[\w-]{0,64}["'`\])]{0,2}[ \t]*(?::=|=>|={1,3}|:)[ \t]*"""
+    r"""(?:(["'`])(?:(?:bearer|basic)[ ]+)?((?:\\.|(?!\1)[^\\\n])+)\1|["'`]?(?:(?:bearer|basic)[ ]+)?([^\s"'`]\S*))""",
+    re.I,
+)
+# Values that stand for another one: fields to fill in and masks, and without quotes also variables, calls and types.
+FILLED_IN = re.compile(r"[$%#]?(?:\(.*\)s?|\{.*\}|<.*>)|\$[A-Z_]+|\*+|[xX]+|\.+", re.S)
+CODE = re.compile(r"\$\w+|[a-z_][\w.]*[(\[].*|none|null|nil|true|false|undefined|str|string|bytes", re.I | re.S)
 DICTIONARY = re.compile("|".join(sorted((w for w in ALL_COMMON_WORDS if len(w) > 2), key=len, reverse=True)), re.I)
 # Characters around a candidate that count as its neighbours.
 NEAR = 32
-FEATURES = ["length", "transitions", "digits", "dictionary", "separators", "test_path", "assigned", "credential", "harmless"]
+FEATURES = [
+    "length", "transitions", "digits", "dictionary", "separators", "symbols", "test_path", "assigned", "quoted",
+    "credential", "harmless",
+]
 # At most this many labelled findings of each kind train the forest, chosen by a hash.
 TRAINING_ROWS = 20_000
 REPLACEMENT = "[SECRET]"
@@ -31,26 +46,54 @@ def _kind(character: str) -> int:
     return 0 if character.isdigit() else 1 if character.islower() else 2 if character.isupper() else 3
 
 
-def describe(text: str, start: int, stop: int, path: str | None) -> list[float]:
-    """Features of one candidate, in the order of ``FEATURES``."""
+def find_spans(text: str) -> list[tuple[int, int, bool]]:
+    """``(start, stop, named)`` of every candidate: values assigned to a credential's name, and long unbroken strings.
+
+    A long string that lies in a named value without blanks is part of it. One
+    in a quoted phrase is a candidate of its own besides the phrase.
+    """
+    spans: dict[tuple[int, int], bool] = {}
+    whole = []
+    for m in NAMED_VALUE.finditer(text):
+        start, stop = m.span(m.lastindex)
+        if m.lastindex == 3:
+            stop = start + (len(m[3].rstrip(",;\"'`")) or len(m[3]))
+        spans[start, stop] = True
+        if not re.search(r"\s", text[start:stop]):
+            whole.append((start, m.end()))
+    at = 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(whole) and whole[at][1] <= m.start():
+            at += 1
+        if at == len(whole) or m.end() <= whole[at][0]:
+            spans.setdefault(m.span(), False)
+    return [(*span, named) for span, named in sorted(spans.items())]
+
+
+def describe(text: str, start: int, stop: int, path: str | None, named: bool = False) -> list[float]:
+    """Features of one candidate, in the order of ``FEATURES``; ``named`` if it is assigned to a credential's name."""
     value, before, after = text[start:stop], text[max(0, start - NEAR) : start], text[stop : stop + NEAR]
     kinds = [_kind(c) for c in value]
     n = len(value)
+    quoted = after[:1] in ("'", '"', "`")
+    stands_in = FILLED_IN.fullmatch(value) or (not quoted and CODE.fullmatch(value))
     return [
         n,
-        sum(a != b for a, b in zip(kinds, kinds[1:])) / (n - 1),
+        sum(a != b for a, b in zip(kinds, kinds[1:])) / max(n - 1, 1),
         kinds.count(0) / n,
         sum(map(len, DICTIONARY.findall(value))) / n,
-        sum(value.count(c) for c in "/.@_-") / n,
+        sum(value.count(c) for c in "/.@_- ") / n,
+        sum(not c.isalnum() and c not in "/.@_- +=,;:'" for c in value) / n,
         float(bool(re.search(r"test|example|sample|docs?/", path or "", re.I))),
-        float(bool(ASSIGNED.search(before))),
-        float(bool(CREDENTIAL_NAME.search(before))),
-        float(bool(HARMLESS_NAME.search(before + " " + after))),
+        float(named or bool(ASSIGNED.search(before))),
+        float(quoted),
+        float(named or bool(CREDENTIAL_NAME.search(before))),
+        float(bool(HARMLESS_NAME.search(before + " " + after) or stands_in)),
     ]
 
 
 def find_candidates(documents: DataFrame, path: str | None = "source") -> DataFrame:
-    """``doc_id, start, length`` and the features of every long unbroken string in the texts.
+    """``doc_id, start, length`` and the features of every candidate in the texts (see ``find_spans``).
 
     ``start`` counts characters from 0. ``path`` names the column that tells
     where a text comes from. Null texts have no candidates.
@@ -59,9 +102,9 @@ def find_candidates(documents: DataFrame, path: str | None = "source") -> DataFr
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [
-                (i, m.start(), *describe(text, m.start(), m.end(), where))
+                (i, start, *describe(text, start, stop, where, named))
                 for i, text, where in zip(frame["doc_id"], frame["text"], frame["path"])
-                for m in CANDIDATE.finditer(text)
+                for start, stop, named in find_spans(text)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "start", *FEATURES])
 
@@ -73,22 +116,23 @@ def find_candidates(documents: DataFrame, path: str | None = "source") -> DataFr
 def label_findings(candidates: DataFrame) -> DataFrame:
     """Add ``label``: 1 or 0 where the surroundings settle what a candidate is, else null.
 
-    A value with digits that is assigned to a credential's name is one. Values
-    of dictionary words without digits, addresses and paths are not, nor is
-    anything called an example or a checksum.
+    A value that is assigned to a credential's name and has digits or symbols,
+    or is one quoted word, is one. Other values of dictionary words without
+    digits, addresses and paths are not, nor is anything called an example or a
+    checksum, or a variable that stands for the value.
     """
     named = (F.col("assigned") == 1) & (F.col("credential") == 1) & (F.col("harmless") == 0)
     plain = (F.col("digits") == 0) & (F.col("credential") == 0)
-    other = plain | (F.col("harmless") == 1) | (F.col("separators") > 0.1)
-    return candidates.withColumn(
-        "label", F.when(named & (F.col("digits") > 0.1), 1.0).when(other, 0.0)
-    )
+    other = plain | (F.col("harmless") == 1) | ((F.col("separators") > 0.1) & ~named)
+    telling = (F.col("digits") > 0.1) | (F.col("symbols") > 0) | ((F.col("quoted") == 1) & (F.col("separators") <= 0.1))
+    return candidates.withColumn("label", F.when(named & telling, 1.0).when(other, 0.0))
 
 
 def keep_secrets(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     """The candidates that a forest trained on ``labelled`` takes for secrets, with its ``score``.
 
-    ``labelled`` has the features and ``label``; rows with a null label are
+    Candidates with a ``label`` of 1 are settled: they stay with score 1, however
+    rare their length and characters are among the others. ``labelled`` has the features and ``label``; rows with a null label are
     skipped. If it lacks findings of either kind there is nothing to learn, and
     the candidates assigned to a credential's name are returned with score 1.
     """
@@ -98,19 +142,23 @@ def keep_secrets(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     kinds = [labelled.filter(F.col("label") == k).orderBy(order).limit(TRAINING_ROWS) for k in (0.0, 1.0)]
     training = kinds[0].union(kinds[1]).checkpoint()
     if training.select("label").distinct().count() < 2:
-        found = candidates.filter("assigned = 1 and credential = 1").withColumn("score", F.lit(1.0))
+        found = candidates.filter("assigned = 1 and credential = 1 and harmless = 0").withColumn("score", F.lit(1.0))
     else:
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(assembler.transform(training))
         scored = forest.transform(assembler.transform(candidates))
-        found = scored.withColumn("score", vector_to_array("probability")[1]).filter("score >= 0.5")
+        found = scored.withColumn(
+            "score", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1])
+        ).filter("score >= 0.5")
     return found.select("doc_id", "start", F.col("length").cast("int").alias("length"), "score")
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id, start, length, score`` of every secret in the texts.
 
-    The forest learns from the candidates whose surroundings settle them and
-    decides about all. Texts without secrets have no row.
+    Candidates are values of any length and characters that are assigned to a
+    credential's name, and other unbroken strings of 20 characters or more. The
+    forest learns from those whose surroundings settle them and decides about
+    the rest. Texts without secrets have no row.
     """
     candidates = label_findings(find_candidates(documents)).checkpoint()
     return keep_secrets(candidates, candidates)
@@ -119,17 +167,24 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Replace the found strings in ``text``; all rows and columns stay.
 
+    Strings that overlap are replaced as one.
     Rows that share a ``doc_id`` must have the same text.
     """
     spots = findings.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_spots")
+        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spots")
     )
+    # What is done so far, and the place up to which the text is dealt with.
+    begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     text = F.aggregate(
         "_spots",
-        F.col("text"),
-        lambda t, s: F.concat(
-            F.substring(t, F.lit(1), s["start"]), F.lit(REPLACEMENT), F.substr(t, s["start"] + s["length"] + 1)
+        begin,
+        lambda t, s: F.struct(
+            F.when(s["start"] < t["at"], t["done"])
+            .otherwise(F.concat(t["done"], F.substr("text", t["at"] + 1, s["start"] - t["at"]), F.lit(REPLACEMENT)))
+            .alias("done"),
+            F.greatest(t["at"], s["start"] + s["length"]).alias("at"),
         ),
+        lambda t: F.concat(t["done"], F.substr("text", t["at"] + 1)),
     )
     joined = documents.join(spots, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("_spots").isNull(), F.col("text")).otherwise(text)).select(

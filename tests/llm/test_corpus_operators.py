@@ -153,6 +153,38 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[31] is None and clean[10] == rows[8][1]
 
 
+def test_named_secrets_of_any_length_and_characters(spark):
+    # Made-up credentials among made-up tokens of another shape.
+    key = hashlib.sha1(b"made up").hexdigest()
+    secrets = {
+        'password = "hunter2"': "hunter2",
+        "api_key: 'a!b#c$d%e&f'": "a!b#c$d%e&f",
+        "DB_PASSWD=S3c,r&t;x next": "S3c,r&t;x",
+        '{"secret": "monkey"}': "monkey",
+        "Authorization: Bearer ab12.cd": "ab12.cd",
+        f'token = "{key}!{key}"': f"{key}!{key}",
+        'auth = "two words 7351 !"': "two words 7351 !",
+        "pwd = '$ecr(t'": "$ecr(t",
+    }
+    harmless = ["password = None", "token = read_token(path)", "author: Ann7 Lee", "secret = ${SECRET}", "secretary: B2"]
+    texts = [f"é😀 {t} end" for t in (*secrets, *harmless)]
+    texts += [f'say token = "{key[i:]}{key[:i]}" now' for i in range(40)]
+    texts += [f"the thereforeandthethatwiththis{'a' * i} word" for i in range(40)]
+    data = spark.createDataFrame([(i, t, None, "a", 0) for i, t in enumerate(texts)], DOCUMENTS)
+    found = scan_secrets(data)
+    got = {r.doc_id: texts[r.doc_id][r.start : r.start + r.length] for r in found.collect()}
+    n = len(secrets)
+    assert {i: s for i, s in got.items() if i < n + len(harmless)} == dict(enumerate(secrets.values()))
+    clean = {r.doc_id: r.text for r in redact_secrets(data, found).collect()}
+    assert [clean[i] for i in range(n)] == [texts[i].replace(s, "[SECRET]") for i, s in enumerate(secrets.values())]
+
+
+def test_overlapping_secrets_are_replaced_as_one(spark):
+    data = spark.createDataFrame([(1, "ab cdef gh ij")], "doc_id bigint, text string")
+    found = spark.createDataFrame([(1, 3, 7), (1, 5, 2), (1, 11, 2)], "doc_id bigint, start int, length int")
+    assert redact_secrets(data, found).first().text == "ab [SECRET] [SECRET]"
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     urls = {
