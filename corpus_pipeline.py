@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.bpe import encode_and_decode
 from marquee.llm.language_mix import UNKNOWN, learn_languages, predict_languages
-from marquee.llm.mixing import mix_sources
+from marquee.llm.mixing import WORD, mix_sources
 from marquee.llm.ngram_join import link_similar
 from marquee.llm.queries import tokenizer_path
 from marquee.llm.secrets import redact_secrets, scan_secrets
@@ -22,6 +22,15 @@ from marquee.session import new_run_dir
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a digest of id, source and text as ``doc_id``; the id itself moves to ``_id``.
+
+    Rows can then be joined whose id is null. Rows with the same key are alike.
+    """
+    key = F.md5(F.to_json(F.struct("doc_id", "source", "text")).cast("binary"))
+    return docs.select("*", F.col("doc_id").alias("_id")).withColumn("doc_id", key)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any recognisable language; fill in missing ``lang`` values.
 
@@ -44,8 +53,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
-    redacted = redact_secrets(docs, scan_secrets(docs))
-    return redacted.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    keyed = with_row_keys(docs)
+    redacted = redact_secrets(keyed, scan_secrets(keyed))
+    return redacted.withColumns({"doc_id": F.col("_id"), "n_chars": F.char_length("text").cast("long")}).select(
+        *docs.columns
+    )
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +65,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts stay whole: a last partial copy counts if it is at least half of one.
     """
-    shares = mix_sources(docs)
+    keyed = with_row_keys(docs)
     copies = F.col("copies") + F.when(2 * F.col("part") >= F.col("size"), F.signum("part")).otherwise(0)
-    taken = shares.select("doc_id", copies.cast("int").alias("_copies")).filter("_copies > 0").distinct()
+    shares = mix_sources(keyed).select("doc_id", copies.cast("int").alias("_copies")).filter("_copies > 0")
+    # Rows that are alike share a key; each takes one entry of the key's list.
+    taken = shares.groupBy("doc_id").agg(F.collect_list("_copies").alias("_taken"))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return (
-        docs.join(taken, "doc_id")
+        keyed.filter(F.regexp_like("text", F.lit(WORD)))
+        .withColumn("_turn", turn)
+        .join(taken, "doc_id")
+        .withColumn("_copies", F.get("_taken", F.col("_turn") - 1))
+        .filter("_copies is not null")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .withColumn("doc_id", F.col("_id"))
         .select(*docs.columns)
     )
 

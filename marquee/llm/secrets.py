@@ -96,7 +96,8 @@ def find_candidates(documents: DataFrame, path: str | None = "source") -> DataFr
     """``doc_id, start, length`` and the features of every candidate in the texts (see ``find_spans``).
 
     ``start`` counts characters from 0. ``path`` names the column that tells
-    where a text comes from. Null texts have no candidates.
+    where a text comes from. Null texts have no candidates; a null ``doc_id``
+    stays null.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,8 +110,10 @@ def find_candidates(documents: DataFrame, path: str | None = "source") -> DataFr
             yield pd.DataFrame(rows, columns=["doc_id", "start", *FEATURES])
 
     where = F.col(path).cast("string") if path else F.lit(None).cast("string")
-    schema = "doc_id bigint, start int, " + ", ".join(f"{name} double" for name in FEATURES)
-    return documents.select("doc_id", "text", where.alias("path")).dropna(subset=["doc_id", "text"]).mapInPandas(run, schema)
+    schema = "doc_id string, start int, " + ", ".join(f"{name} double" for name in FEATURES)
+    # As text, ids stay exact in pandas beside nulls.
+    texts = documents.select(F.col("doc_id").cast("string"), "text", where.alias("path")).dropna(subset=["text"])
+    return texts.mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def label_findings(candidates: DataFrame) -> DataFrame:
@@ -168,7 +171,8 @@ def redact_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Replace the found strings in ``text``; all rows and columns stay.
 
     Strings that overlap are replaced as one.
-    Rows that share a ``doc_id`` must have the same text.
+    Rows that share a ``doc_id`` must have the same text; those with a null one
+    have no findings to go by and stay as they are.
     """
     spots = findings.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spots")
