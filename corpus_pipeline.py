@@ -45,10 +45,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of similar texts."""
-    groups = link_similar(docs, words=5, percent=80)
+    """Keep one row of each group of similar texts: the one with the least id.
+
+    Rows that share an id are one document and leave one row. Documents without
+    an id are told apart by their text and come after all others.
+    """
+    # Numbers above 2 ** 62 stand for the missing ids.
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.select("*", F.col("doc_id").alias("_id")).withColumn("doc_id", F.coalesce("doc_id", by_text))
+    groups = link_similar(keyed, words=5, percent=80)
     others = groups.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "lang"))
+    return (
+        keyed.join(others, "doc_id", "left_anti")
+        .withColumn("_turn", turn)
+        .filter("_turn = 1")
+        .withColumn("doc_id", F.col("_id"))
+        .select(*docs.columns)
+    )
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

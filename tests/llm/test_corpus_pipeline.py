@@ -24,3 +24,13 @@ def test_documents_without_id_are_cleaned_and_mixed(spark):
     mixed = corpus_pipeline.mix(spark, docs, "")
     assert mixed.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter(rows)
+
+
+def test_one_row_of_each_group_of_similar_texts_stays(spark):
+    # Made-up texts.
+    long, other, third = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(5, long), (5, long), (8, f"{long} more"), (None, long), (None, other), (None, other), (None, f"{other} more")]
+    docs = _documents(spark, [*rows, (9, third), (9, third), (3, "")])
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 4 and {(5, long), (9, third), (3, "")} < set(got)
+    assert [t.startswith(other) for i, t in got if i is None] == [True]
