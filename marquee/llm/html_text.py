@@ -98,20 +98,39 @@ def _first_pass(text: str, linked: int, main: bool, skipped: bool) -> bool | Non
         return False
     if linked > MAX_LINK_DENSITY * len(text):
         return None if main else False
-    words = [_OUTER.sub("", w).lower() for w in text.split()]
-    dense = sum(w in _COMMON for w in words) >= HIGH_STOP_DENSITY * len(words)
     if len(text) < SHORT_BLOCK:
         return None
-    if dense or main:
+    words = () if main else [_OUTER.sub("", w).lower() for w in text.split()]
+    if main or sum(w in _COMMON for w in words) >= HIGH_STOP_DENSITY * len(words):
         return True
     return None if len(text) < LONG_BLOCK else False
 
 
+def _keep_other_languages(blocks: list[tuple[str, int, bool, bool]], labels: list[bool | None]) -> None:
+    """Label long blocks with few links as text if the page is in a language whose common words aren't known.
+
+    It is if it has no article element, and such blocks hold more text than
+    those recognised by their common words.
+    """
+    if any(main for _, _, main, _ in blocks):
+        return
+    other = [
+        i
+        for i, (text, linked, _, skipped) in enumerate(blocks)
+        if not (labels[i] or skipped) and len(text) >= SHORT_BLOCK and linked <= MAX_LINK_DENSITY * len(text)
+    ]
+    known = sum(len(block[0]) for block, label in zip(blocks, labels) if label)
+    if sum(len(blocks[i][0]) for i in other) > known:
+        for i in other:
+            labels[i] = True
+
+
 def main_text(html: str) -> str:
     """Article text of one page; blocks are joined by a blank line.
 
     The first pass labels each block by where it stands, its length, its links
-    and its share of common words. Blocks it can't decide take the label of the
+    and its share of common words, which doesn't count on pages in languages
+    whose common words aren't known. Blocks it can't decide take the label of the
     nearest decided block in the same part of the page (inside or outside the
     article element), the earlier one if both are as near; with none, blocks
     inside an article element are kept and others dropped.
@@ -122,6 +141,7 @@ def main_text(html: str) -> str:
     parser.end_block()
     blocks = parser.found
     labels = [_first_pass(*block) for block in blocks]
+    _keep_other_languages(blocks, labels)
     nearest: list[tuple[float, bool | None]] = [(float("inf"), None)] * len(blocks)
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         seen: dict[bool, tuple[int, bool]] = {}

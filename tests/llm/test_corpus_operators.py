@@ -229,6 +229,18 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()][0] == ("", 0)
 
 
+def test_main_text_in_a_language_without_known_words():
+    # Made-up page of plain elements, in Polish.
+    long = "Wczoraj wieczorem nad jeziorem zebrali się mieszkańcy kilku wiosek, żeby wspólnie obejrzeć zaćmienie. " * 3
+    medium = "Następne takie zjawisko będzie można zobaczyć dopiero za dwadzieścia siedem lat."
+    menu = "<div><a href='/'>Strona główna</a> <a href='/k'>Kontakt</a></div>"
+    page = f"{menu}<div><p>{long}</p><p>Krótko.</p><p>{medium}</p></div><footer>{long}</footer>"
+    assert main_text(page) == f"{long.strip()}\n\nKrótko.\n\n{medium}"
+    # Beside an English text, a list of names is none.
+    english = "It was one of the days that all of them had been waiting for, and the sun was out. " * 5
+    assert main_text(f"<div><p>{english}</p><p>{'Alpha Beta Gamma ' * 14}</p></div>") == english.strip()
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
