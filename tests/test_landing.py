@@ -105,6 +105,28 @@ def test_csv_folder_reader_binds_by_header(spark, scratch):
     assert r.genre is None and r.stars is None
 
 
+def test_csv_folder_is_read_as_streams_with_stable_ids(spark, scratch):
+    from marquee.sources.catalog_csv import read_catalog_csv_folder
+
+    folder = os.path.join(scratch, "drop it")
+    os.makedirs(folder)
+    # Made-up CSV files: two headers, one with a byte-order mark and CR LF; equal, short and blank records.
+    for name, body in {
+        "a%20.csv": '\ufefftitle,votes\r\n"A\r\nB",1\r\n\r\nC,""\r\nC,\r\nD\r\n',
+        "b.csv": "votes,title\n5,E\n",
+        "c[1].csv": "title,votes\nF,6\n",
+        "d.csv": "",
+    }.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(body)
+    got = read_catalog_csv_folder(spark, folder)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" in plan and "FileScan text" not in plan
+    rows = sorted((r.title, r.votes) for r in got.collect())
+    assert rows == [("A\nB", "1"), ("C", None), ("C", None), ("D", None), ("E", "5"), ("F", "6")]
+    assert len({r.row_id for r in got.collect()}) == 6
+
+
 def test_carriage_return_inside_quotes_is_kept():
     from marquee.sources.catalog_csv import split_records
 
