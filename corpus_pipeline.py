@@ -36,6 +36,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The model learns from the documents whose language is known. If none is,
     nothing can be recognised and only texts without letters are dropped.
+    An existing ``lang`` always wins over the predicted one.
     """
     model = learn_languages(docs)
     if not model.languages:
