@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.llm.bpe import encode_and_decode
 from marquee.llm.html_text import extract_main_text
 from marquee.llm.language_mix import learn_languages, predict_languages
+from marquee.llm.line_runs import drop_shared_lines
 from marquee.llm.mixing import mix_sources
 from marquee.llm.ngram_join import link_similar
 from marquee.llm.quality import judge_quality
@@ -94,3 +95,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return judge_quality(_table(spark, data_dir, "documents"))
+
+
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that at least three documents share."""
+    return drop_shared_lines(_table(spark, data_dir, "documents"), digest=True)
