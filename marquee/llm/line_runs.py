@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import delete_own, new_run_dir
 
-BATCHES = 8
-FAN_OUT = 4
+BATCHES = 4
+FAN_OUT = 3
 BUCKETS = 32
 # Keys in more than this share of all entries are joined without a shuffle; there can't be more such keys than this.
 HOT_KEYS = 10_000

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.words import mix, sequence_hashes, text_chunks, word_hashes
@@ -32,6 +32,8 @@ from marquee.session import work_dir
 
 # Shingles verified together in one task; larger neighbourhoods are cut into tiles of half this.
 TILE_SHINGLES = 1 << 19
+# Groups a task remembers to pass on their prefixes once.
+KNOWN_GROUPS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -56,8 +58,15 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
     return classes
 
 
-def prefix_blocks(shingles: np.ndarray, label: int, differences: int) -> np.ndarray:
-    """Signatures of the first D + 1 blocks of a set, in the order common to all sets."""
+def prefix_blocks(shingles: np.ndarray, label: int, differences: int, percent: int, largest: int) -> np.ndarray:
+    """Signatures of a set's first blocks, in the order common to all sets.
+
+    ``differences`` is the D of the size class, which all its sets are cut by.
+    One more block than this set can differ in from a partner in the class,
+    which has ``largest`` shingles at most, is enough.
+    """
+    n = len(shingles)
+    own = (100 - percent) * (n + min(largest, 100 * n // percent)) // (100 + percent)
     blocks = 1 if not differences else differences + 2 + differences // 4
     ends = (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64)
     ends = np.concatenate([[0], np.searchsorted(shingles, ends), [len(shingles)]])
@@ -65,12 +74,13 @@ def prefix_blocks(shingles: np.ndarray, label: int, differences: int) -> np.ndar
     sizes = np.diff(ends)
     place = (np.arange(blocks) * 1000 + label + 1).astype(np.uint64)
     signatures = mix(mix(place) + sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64))
-    return signatures[np.lexsort([signatures, -sizes])[: differences + 1]]
+    return signatures[np.lexsort([signatures, -sizes])[: min(own, differences) + 1]]
 
 
 def _sign(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(percent, 1)
+        known: set[int] = set()
         for batch in batches:
             counts, whole, groups, prefixes = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
@@ -78,17 +88,22 @@ def _sign(words: int, percent: int):
                 if n > classes[-1][0]:
                     classes = size_classes(percent, 2 * n)
                 own = next(i for i, (top, _) in enumerate(classes) if n <= top)
-                prefix = [prefix_blocks(shingles, own, classes[own][1])] if n else []
+                prefix = [prefix_blocks(shingles, own, classes[own][1], percent, classes[own][0])] if n else []
                 if n and 100 * n >= percent * (classes[own][0] + 1):
                     if own + 1 == len(classes):
                         classes = size_classes(percent, 2 * classes[-1][0])
-                    prefix.append(prefix_blocks(shingles, own + 1, classes[own + 1][1]))
+                    top, most = classes[own + 1]
+                    prefix.append(prefix_blocks(shingles, own + 1, most, percent, top))
                 prefix = np.concatenate(prefix) if n else shingles
                 sums = [np.add.reduce(mix(x + np.uint64(n)), dtype=np.uint64) for x in (shingles, prefix)]
                 counts.append(n)
                 whole.append(int(sums[0].view(np.int64)) if n else None)
                 groups.append(int(sums[1].view(np.int64)) if n else None)
-                prefixes.append(prefix.view(np.int64))
+                # Texts with a prefix and size seen before belong to its group, which needs the prefix once.
+                prefixes.append((prefix if groups[-1] not in known else prefix[:0]).view(np.int64))
+                if len(known) == KNOWN_GROUPS:
+                    known.clear()
+                known.add(groups[-1])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -157,14 +172,14 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .groupBy("whole", "n_shingles", "group")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last"))
     )
-    postings = signed.select("group", F.explode("prefix").alias("block"))
-    hubs = (
-        postings.groupBy("block")
-        .agg(F.min("group").alias("hub"), F.max("group").alias("_other"))
-        .filter(F.col("hub") != F.col("_other"))
-        .select("block", "hub")
+    # One exchange of the prefix rows serves both to find the least group of a block and to lead the others there.
+    block = Window.partitionBy("block")
+    met = (
+        signed.select("group", F.explode("prefix").alias("block"))
+        .withColumns({"hub": F.min("group").over(block), "_last": F.max("group").over(block)})
+        .filter("hub != _last")
+        .select("group", "hub")
     )
-    met = postings.join(hubs, "block").select("group", "hub")
     several = copies.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = met.union(several.select("group", F.col("group").alias("hub"))).distinct()
     members = (
