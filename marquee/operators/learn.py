@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import genre_pieces
 
 HOLDOUT_MOD = 10
-WORD_BUCKETS = 1 << 18
+WORD_BUCKETS = 1 << 13
 MIN_RATING = 1.0
 MAX_RATING = 10.0
 
