@@ -22,6 +22,8 @@ SKIPPED_TAGS = frozenset(
     "head title script style noscript template svg button select textarea iframe object form nav footer aside "
     "dialog".split()
 )
+# Elements that a new block, or a new element of the same list, closes.
+OPEN_ENDED = {"p": BLOCK_TAGS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"])}
 MAIN_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in the class, id or role of an element that holds no article text.
@@ -31,6 +33,8 @@ SKIPPED_NAMES = re.compile(
     r"complementary|contentinfo|search)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Names of the part above the content. An article's own header holds its title.
+HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:(?:site|page|top|global)[_-]?header|masthead|topbar)(?=$|[\s_-])|^header$", re.I)
 LONG_BLOCK = 200
 SHORT_BLOCK = 70
 HIGH_STOP_DENSITY = 0.2
@@ -65,13 +69,19 @@ class _Blocks(HTMLParser):
             self.in_link = 1
         elif tag == "br":
             self.parts.append(" ")
+        if self.open and tag in OPEN_ENDED.get(self.open[-1][0], ()):
+            self.end_block()
+            self.open.pop()
         main, skipped = self.state
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        drop = tag in SKIPPED_TAGS or (tag == "header" and not main) or (
+        # A form that opens before any text wraps the whole page.
+        wraps = tag == "form" and not self.found and not "".join(self.parts).strip()
+        drop = (tag in SKIPPED_TAGS and not wraps) or (not main and (tag == "header" or HEADER_NAMES.search(names))) or (
             tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES.search(names))
         ) or any(k == "hidden" for k, _ in attrs)
         if tag in BLOCK_TAGS or drop:
             self.end_block()
+        drop = bool(drop)
         if tag not in VOID_TAGS and (drop or (tag in BLOCK_TAGS and tag != "p")):
             self.open.append((tag, main or tag in MAIN_TAGS, skipped or drop))
 
@@ -100,10 +110,10 @@ def _first_pass(text: str, linked: int, main: bool, skipped: bool) -> bool | Non
         return None if main else False
     if len(text) < SHORT_BLOCK:
         return None
-    words = () if main else [_OUTER.sub("", w).lower() for w in text.split()]
-    if main or sum(w in _COMMON for w in words) >= HIGH_STOP_DENSITY * len(words):
+    words = [_OUTER.sub("", w).lower() for w in text.split()]
+    if sum(w in _COMMON for w in words) >= HIGH_STOP_DENSITY * len(words):
         return True
-    return None if len(text) < LONG_BLOCK else False
+    return None if main or len(text) < LONG_BLOCK else False
 
 
 def _keep_other_languages(blocks: list[tuple[str, int, bool, bool]], labels: list[bool | None]) -> None:

@@ -20,8 +20,9 @@ UNKNOWN = "und"
 # Trigrams are hashed to this many buckets, which bounds the model per language.
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
-MAX_STEPS = 20
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+# Signs that patterns take for word characters, but that are no letters: fractions, raised digits, Roman numerals.
+_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+_NO_LETTERS = re.compile(rf"[\W\d_{re.escape(_SIGNS)}]+")
 
 
 def trigram_buckets(text: str) -> np.ndarray:
@@ -58,12 +59,11 @@ class LanguageModel:
         shares = np.full(len(chosen), 1 / len(chosen))
         while True:
             likely = known[chosen]
-            for _ in range(MAX_STEPS):
+            moved = 1.0
+            while moved >= 1e-3:
                 new = shares * (likely @ (times / (shares @ likely))) / len(found)
                 moved = np.abs(new - shares).max()
                 shares = new
-                if moved < 1e-3:
-                    break
             cost = len(chosen) * np.log(len(found)) / 2 - times @ np.log(shares @ likely)
             if best is not None and cost > best[0]:
                 break

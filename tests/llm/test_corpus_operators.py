@@ -229,6 +229,26 @@ def test_main_text(spark):
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()][0] == ("", 0)
 
 
+def test_main_text_of_common_page_shapes(spark):
+    # Made-up pages.
+    text = "It was one of the days that all of them had been waiting for, and the sun was out."
+    assert main_text(f"<article><p class='ad'>Buy now<p>{text}</article>") == text
+    assert main_text(f"<article><ul><li class='promo'>Buy now<li>{text}</ul></article>") == text
+    assert main_text(f"<body><form action='/'><div><h1>Head</h1><p>{text}</p></div></form>") == f"Head\n\n{text}"
+    assert main_text(f"<div class='site-header'>The best of all sites</div><article><p>{text}</p></article>") == text
+    long = f"{text} " * 20_000
+    assert main_text(f"<article><p>{long}<form>Your name</form></article>") == long.strip()
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert extract_main_text(none).count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    data = spark.createDataFrame([("the of and", "en"), ("der die das", "de")], "text string, lang string")
+    odd = spark.createDataFrame([("²",), ("Ⅷ",), ("①②③ ½",), ("the ²",)], "text string")
+    got = {r.text: r.lang_pred for r in predict_languages(odd, learn_languages(data)).collect()}
+    assert got == {"²": "und", "Ⅷ": "und", "①②③ ½": "und", "the ²": "en"}
+
+
 def test_main_text_in_a_language_without_known_words():
     # Made-up page of plain elements, in Polish.
     long = "Wczoraj wieczorem nad jeziorem zebrali się mieszkańcy kilku wiosek, żeby wspólnie obejrzeć zaćmienie. " * 3
