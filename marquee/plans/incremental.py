@@ -1,21 +1,17 @@
 """Batch-by-batch loads that resume after a stop: the clean catalog and the works table.
 
 Both jobs walk the listings' ``batch_id`` values in increasing order, one batch
-per step. A step writes the rows of its own batch as one partition of the
-target, then records the batch as an empty marker file under ``state_dir``. A
-restart reads the markers and goes on with the next batch. Loading a batch
-again replaces its partition, so it never adds rows. Re-delivered copies of a
-listing come in the same batch and are merged within it.
+per step, and record each batch that is done. A restart goes on with the next.
+Re-delivered copies of a listing come in the same batch and are merged within it.
 
-A step thus costs its own rows only, however large the target has grown. The
-works table holds the best listings of each batch; readers see the best of
-those per work.
+The catalog gets the rows of each batch as one partition, which loading the batch
+again replaces. The works table is updated by key: a batch rewrites the parts of
+the table that its works fall into, and the table has one row per work at any time.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +19,29 @@ from pyspark.sql import functions as F
 from marquee.operators.cleaning import CLEAN_COLUMNS, clean_catalog
 from marquee.operators.ranking import deduplicate_works
 from marquee.session import list_names, path_exists, touch
+from marquee.sources.keyed_table import PART, KeyedTable
 
+WORK_KEYS = ("title", "type", "year")
 
-def _load_by_batch(
+
+def load_catalog_incrementally(
     spark: SparkSession,
     listings: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
     target: str,
     state_dir: str,
-    stop_after: int | None,
+    stop_after: int | None = None,
 ) -> DataFrame:
-    """Write ``prepare`` of each batch not yet recorded; return all that is stored."""
+    """Load cleaned listings batch by batch into ``target``; return the target table.
+
+    ``stop_after`` ends the run after that many batches; the next run goes on there.
+    """
     commits = os.path.join(state_dir, "commits")
     done = {int(n) for n in list_names(spark, commits) if n.isdigit()}
     # One value per load batch (a day), so the list stays small.
     known = sorted(r[0] for r in listings.select("batch_id").distinct().collect())
     for batch_id in [b for b in known if b not in done][:stop_after]:
         (
-            prepare(listings.filter(F.col("batch_id") == batch_id))
+            clean_catalog(listings.filter(F.col("batch_id") == batch_id).distinct())
             .select(*CLEAN_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -54,36 +55,27 @@ def _load_by_batch(
     return spark.read.schema(empty.schema).parquet(target).select(*CLEAN_COLUMNS)
 
 
-def load_catalog_incrementally(
-    spark: SparkSession,
-    listings: DataFrame,
-    target: str,
-    state_dir: str,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Load cleaned listings batch by batch into ``target``; return the target table.
-
-    ``stop_after`` ends the run after that many batches; the next run goes on there.
-    """
-    return _load_by_batch(
-        spark, listings, lambda batch: clean_catalog(batch.distinct()), target, state_dir, stop_after
-    )
-
-
 def upsert_works_incrementally(
-    spark: SparkSession,
-    listings: DataFrame,
-    target: str,
-    state_dir: str,
-    stop_after: int | None = None,
+    spark: SparkSession, listings: DataFrame, target: str, stop_after: int | None = None, at_once: int = 1
 ) -> DataFrame:
-    """Merge each batch into the works table ``target``; return one row per work.
+    """Merge each batch into the works table ``target``; return the table, one row per work.
 
     Only listings with a rating and parsed votes take part. A work's listing
     gives way to a better one: higher rating, then more votes, then smaller
-    row_id.
+    row_id. ``stop_after`` ends the run after that many batches. Of a backlog,
+    ``at_once`` batches can be merged per step, which gives the same table.
     """
-    stored = _load_by_batch(
-        spark, listings, lambda batch: deduplicate_works(clean_catalog(batch)), target, state_dir, stop_after
-    )
-    return deduplicate_works(stored)
+    table = KeyedTable(spark, target, WORK_KEYS)
+    clean = clean_catalog(listings).select(*CLEAN_COLUMNS)
+    # At most one row per load batch (a day) and part of the table.
+    touched: dict[int, list[int]] = {}
+    for batch_id, part in table.with_part(clean).select("batch_id", PART).distinct().collect():
+        touched.setdefault(batch_id, []).append(part)
+    last = table.last_batch()
+    waiting = [b for b in sorted(touched) if last is None or b > last][:stop_after]
+    for start in range(0, len(waiting), at_once):
+        step = waiting[start : start + at_once]
+        parts = sorted({part for batch_id in step for part in touched[batch_id]})
+        new = clean.filter(F.col("batch_id").between(step[0], step[-1]))
+        table.replace(step[-1], parts, deduplicate_works(table.read(clean, parts).union(new)))
+    return table.read(clean)

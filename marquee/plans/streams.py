@@ -7,12 +7,15 @@ a fresh folder under the checkpoint folder; give the functions of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import snapshots
 from marquee.session import new_run_dir
 from marquee.sources.tables import table_path
 from marquee.streaming import catalog
-from marquee.streaming.snapshots import stream_latest_work_scores
+from marquee.streaming.snapshots import stream_snapshot_report
 
 
 def _landed(data_dir: str, table: str) -> str:
@@ -69,8 +72,29 @@ def late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir)[1]
 
 
+def _snapshot_report(
+    spark: SparkSession, data_dir: str, label: str, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    root = new_run_dir(spark, label)
+    landed = catalog.read_landed_snapshots(spark, _landed(data_dir, "vote_snapshots"))
+    return stream_snapshot_report(spark, landed, report, f"{root}/tables", f"{root}/progress")
+
+
 def latest_work_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and votes of every tracked work at its latest capture."""
-    root = new_run_dir(spark, "stream-scores")
-    snapshots = catalog.read_landed_snapshots(spark, _landed(data_dir, "vote_snapshots"))
-    return stream_latest_work_scores(spark, snapshots, f"{root}/table", f"{root}/progress")
+    return _snapshot_report(spark, data_dir, "stream-scores", snapshots.latest_per_work)
+
+
+def daily_vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Votes that every tracked work gained per capture day."""
+    return _snapshot_report(spark, data_dir, "stream-growth", snapshots.daily_growth)
+
+
+def rating_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on ratings that moved by 0.3 or more; a late snapshot corrects earlier ones."""
+    return _snapshot_report(spark, data_dir, "stream-alerts", snapshots.rating_changes)
+
+
+def work_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged rating of every tracked work; a late snapshot splits the one it falls into."""
+    return _snapshot_report(spark, data_dir, "stream-history", snapshots.rating_history)

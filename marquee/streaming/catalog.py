@@ -23,8 +23,9 @@ from marquee.operators import arrivals, reports
 from marquee.operators.cleaning import CLEAN_COLUMNS, clean_catalog
 from marquee.operators.ranking import deduplicate_works
 from marquee.operators.words import content_words
+from marquee.sources.keyed_table import KeyedTable
 from marquee.sources.tables import LISTINGS_SCHEMA, VOTE_SNAPSHOTS_SCHEMA
-from marquee.streaming.sinks import EpochPartitionedTable, VersionedTable
+from marquee.streaming.sinks import EpochPartitionedTable
 
 
 def read_landed(
@@ -98,8 +99,8 @@ def stream_certification_ratings(
 ) -> DataFrame:
     """Keep certificate counts and rating sums as streaming state; return the report.
 
-    The aggregate state is one row per certificate. Each micro-batch writes
-    the complete current report as a new version of the sink table.
+    The aggregate state is one row per certificate. Each micro-batch appends
+    the rows of the certificates it changes; the latest row of each counts.
     """
     clean = clean_catalog(listings.dropDuplicates(["row_id"]))
     running = (
@@ -110,38 +111,43 @@ def stream_certification_ratings(
             exact_mean("rating").alias("certificate_avg_rating"),
         )
     )
-    sink = VersionedTable(spark, sink_dir)
-    run_until_caught_up(running, lambda df, epoch: sink.write(df, epoch), checkpoint, "complete")
-    return sink.read()
+    sink = EpochPartitionedTable(spark, sink_dir)
+    run_until_caught_up(running, lambda df, epoch: sink.write(df, epoch), checkpoint, "update")
+    return sink.read_latest(_no_rows(running), ["certificate"])
 
 
 def stream_title_word_frequency(
     spark: SparkSession, listings: DataFrame, sink_dir: str, checkpoint: str, n: int = 20
 ) -> DataFrame:
-    """Keep counts of every title word as streaming state; return the current top ``n``."""
+    """Keep counts of every title word as streaming state; return the current top ``n``.
+
+    Each micro-batch appends the counts that it changes.
+    """
     words = content_words(listings.select("row_id", "title").dropDuplicates(["row_id"]))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_frequency"))
-    sink = VersionedTable(spark, sink_dir)
-    run_until_caught_up(counts, lambda df, epoch: sink.write(df, epoch), checkpoint, "complete")
-    return sink.read().orderBy(F.col("word_frequency").desc(), F.col("word").asc()).limit(n)
+    sink = EpochPartitionedTable(spark, sink_dir)
+    run_until_caught_up(counts, lambda df, epoch: sink.write(df, epoch), checkpoint, "update")
+    return sink.read_latest(_no_rows(counts), ["word"]).orderBy(F.col("word_frequency").desc(), F.col("word").asc()).limit(n)
 
 
 def stream_type_trends(
     spark: SparkSession, listings: DataFrame, works_dir: str, checkpoint: str
 ) -> DataFrame:
-    """Keep the best listings of every micro-batch; return the yearly trends of the best per work.
+    """Keep the best listing of every work in a table; return its yearly trends.
 
-    A micro-batch appends its own best listing per work (highest rating, then
-    votes, then smallest row_id). Which one counts is settled on reading, so a
-    better late listing replaces the old one.
+    A micro-batch merges its listings into the table by work: the highest rating
+    stays, then most votes, then the smallest row_id.
     """
-    works = EpochPartitionedTable(spark, works_dir)
+    works = KeyedTable(spark, works_dir, ["title", "type", "year"])
+    none = clean_catalog(_no_rows(listings))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        works.write(deduplicate_works(clean_catalog(batch)), epoch)
+        new = clean_catalog(batch)
+        parts = works.touched(new)
+        works.replace(epoch, parts, deduplicate_works(works.read(none, parts).union(new)))
 
     run_until_caught_up(listings, on_batch, checkpoint)
-    return reports.type_trends(deduplicate_works(works.read(clean_catalog(_no_rows(listings)))))
+    return reports.type_trends(works.read(none))
 
 
 def stream_daily_scrape_counts(

@@ -1,24 +1,19 @@
-"""Idempotent sinks for ``foreachBatch``, so a replayed micro-batch changes nothing.
+"""Idempotent sink for ``foreachBatch``, so a replayed micro-batch changes nothing.
 
 Structured Streaming may run a micro-batch again after a restart (its output
-was written but its commit was not recorded in the checkpoint). Both sinks
-key what they write by the epoch id, so a replay overwrites, never adds:
-
-- ``EpochPartitionedTable`` appends each epoch as its own partition
-  (``_epoch=<id>``) with a dynamic partition overwrite;
-- ``VersionedTable`` keeps a full table as versions ``v<epoch>`` with a commit
-  marker per version; a merge reads the latest committed version before its
-  own epoch, so replaying epoch e recomputes exactly version e.
+was written but its commit was not recorded in the checkpoint).
+``EpochPartitionedTable`` appends each epoch as its own partition (``_epoch=<id>``)
+with a dynamic partition overwrite, so a replay overwrites, never adds.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import delete_own, list_names, path_exists, touch
+from marquee.session import path_exists
 
 EPOCH = "_epoch"
 
@@ -46,47 +41,9 @@ class EpochPartitionedTable:
             return like.limit(0)
         return self.spark.read.schema(like.schema).parquet(self.path).select(*like.columns)
 
-
-class VersionedTable:
-    """Full-table versions with a commit log.
-
-    Versions this object wrote are removed once two newer committed versions
-    exist, so a long run keeps a bounded number of copies while a replayed
-    epoch still finds the version it started from. Versions left by earlier
-    runs are never removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
-        self.spark = spark
-        self.path = path
-        self.keep = keep
-        self._written: list[int] = []
-
-    def _committed(self) -> list[int]:
-        names = list_names(self.spark, os.path.join(self.path, "_commits"))
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def latest_before(self, epoch: int) -> DataFrame | None:
-        older = [v for v in self._committed() if v < epoch]
-        if not older:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v{older[-1]}"))
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{epoch}"))
-        touch(self.spark, os.path.join(self.path, "_commits", str(epoch)))
-        if epoch not in self._written:
-            self._written.append(epoch)
-        newest = self._committed()[-self.keep:]
-        for old in [v for v in self._written if v < min(newest)]:
-            delete_own(self.spark, os.path.join(self.path, "_commits", str(old)))
-            delete_own(self.spark, os.path.join(self.path, f"v{old}"))
-            self._written.remove(old)
-
-    def read(self, schema_of: DataFrame | None = None) -> DataFrame:
-        done = self._committed()
-        if not done:
-            if schema_of is None:
-                raise FileNotFoundError(self.path)
-            return schema_of.limit(0)
-        return self.spark.read.parquet(os.path.join(self.path, f"v{done[-1]}"))
+    def read_latest(self, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The row written last for each key, with the columns of ``like``."""
+        values = [c for c in like.columns if c not in keys]
+        stored = self.read(like.withColumn(EPOCH, F.lit(0).cast("long")))
+        latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_latest"))
+        return latest.select(*keys, "_latest.*").select(*like.columns)

@@ -1,45 +1,45 @@
-"""Streaming upkeep of the latest score of every tracked work."""
+"""Reports on tracked works, kept current while their snapshots stream in.
+
+A late snapshot can change what was reported before: it may split a period of
+unchanged rating, or take back an alert. So the snapshots are stored by work, and
+each micro-batch renews the report for those parts of the table that it touches.
+Snapshots delivered again are dropped there, without any streaming state.
+"""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marquee.operators.snapshots import WORK, latest_per_work, type_snapshots
+from marquee.operators.snapshots import WORK, type_snapshots
+from marquee.sources.keyed_table import KeyedTable
 from marquee.streaming.catalog import run_until_caught_up
-from marquee.streaming.sinks import EpochPartitionedTable
-
 
-def merge_latest(current: DataFrame) -> DataFrame:
-    """Collapse rows of ``latest_per_work`` shape: keep the latest capture, add the counts."""
-    latest = F.max_by(
-        F.struct("snapshot_id", "captured_at", "rating", "votes"),
-        F.struct("captured_at", "snapshot_id"),
-    )
-    return current.groupBy(*WORK).agg(
-        latest.alias("_l"), F.sum("snapshots").cast("long").alias("snapshots")
-    ).select(
-        *WORK, "_l.snapshot_id", "_l.captured_at", "_l.rating", "_l.votes", "snapshots"
-    )
 
-
-def stream_latest_work_scores(
-    spark: SparkSession, raw_snapshots: DataFrame, table_dir: str, checkpoint: str
+def stream_snapshot_report(
+    spark: SparkSession,
+    raw_snapshots: DataFrame,
+    report: Callable[[DataFrame], DataFrame],
+    folder: str,
+    checkpoint: str,
 ) -> DataFrame:
-    """Keep the latest snapshot per work of every micro-batch; return the latest of all.
+    """Keep ``report`` current in a table under ``folder``; return the table.
 
-    Re-delivered snapshot ids are dropped by a streaming ``dropDuplicates``. A
-    micro-batch appends one row per work it names; a late snapshot only counts
-    if it was captured later than the others.
+    ``report`` maps typed snapshots to rows that name their work and depend on
+    no other one, such as ``latest_per_work`` or ``rating_history``. The table
+    equals the report over all snapshots, in whatever order they arrive.
     """
-    table = EpochPartitionedTable(spark, table_dir)
-
-    def latest(snapshots: DataFrame) -> DataFrame:
-        return latest_per_work(type_snapshots(snapshots))
-
-    run_until_caught_up(
-        raw_snapshots.dropDuplicates(["snapshot_id"]),
-        lambda batch, epoch: table.write(latest(batch), epoch),
-        checkpoint,
-    )
-    return merge_latest(table.read(latest(spark.createDataFrame([], raw_snapshots.schema))))
+    snapshots = KeyedTable(spark, os.path.join(folder, "snapshots"), WORK)
+    results = KeyedTable(spark, os.path.join(folder, "report"), WORK)
+    none = type_snapshots(spark.createDataFrame([], raw_snapshots.schema))
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        new = type_snapshots(batch)
+        parts = snapshots.touched(new)
+        snapshots.replace(epoch, parts, snapshots.read(none, parts).union(new).distinct())
+        results.replace(epoch, parts, report(snapshots.read(none, parts)))
+
+    run_until_caught_up(raw_snapshots, on_batch, checkpoint)
+    return results.read(report(none))

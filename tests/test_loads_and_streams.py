@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from marquee.operators.arrivals import is_final
 from marquee.operators.cleaning import clean_catalog
 from marquee.operators.ranking import deduplicate_works
+from marquee.operators import snapshots
 from marquee.plans import catalog, incremental
+from marquee.sources.keyed_table import KeyedTable
 from marquee.sources.tables import LISTINGS_SCHEMA, read_table
 from marquee.streaming import catalog as streaming
+from marquee.streaming.snapshots import stream_snapshot_report
 
 
 def rows(df):
@@ -48,10 +51,32 @@ def test_incremental_catalog_load_resumes(spark, few, scratch):
 
 
 def test_upsert_works_resumes_and_equals_deduplication(spark, few, scratch):
-    table, state = os.path.join(scratch, "w"), os.path.join(scratch, "s")
-    incremental.upsert_works_incrementally(spark, few, table, state, stop_after=9)
-    got = incremental.upsert_works_incrementally(spark, few, table, state)
-    assert rows(got) == rows(deduplicate_works(clean_catalog(few)))
+    want = rows(deduplicate_works(clean_catalog(few)))
+    part = incremental.upsert_works_incrementally(spark, few, scratch, stop_after=9)
+    assert part.count() == part.select("title", "type", "year").distinct().count() < len(want)
+    assert rows(incremental.upsert_works_incrementally(spark, few, scratch, at_once=6)) == want
+    # Batches that are recorded change nothing.
+    assert rows(incremental.upsert_works_incrementally(spark, few, scratch)) == want
+
+
+def test_keyed_table_goes_on_after_a_stop(spark, scratch):
+    def rows_of(*values):
+        return spark.createDataFrame(values, "k string, n int")
+
+    table = KeyedTable(spark, scratch, ["k"], parts=4)
+    first = rows_of(("a", 1), ("b", 1), (None, 1))
+    table.replace(1, table.touched(first), first)
+    # A run that stopped after the new rows were written, but before they were put in place.
+    parts = table.touched(rows_of(("a", 0)))
+    staged = table.with_part(rows_of(("a", 2))).withColumn("_held", F.lit(True))
+    staged.write.partitionBy("_part").parquet(os.path.join(scratch, "staged", "2"))
+    table.replace(2, parts, rows_of(("a", 99)))
+    assert ("a", 2) in rows(table.read(first))
+    table.replace(2, parts, rows_of(("a", 99)))
+    assert ("a", 2) in rows(table.read(first))
+    # A part without rows is emptied.
+    table.replace(3, range(4), first.filter("k = 'b'"))
+    assert rows(table.read(first)) == [("b", 1)]
 
 
 def test_days_are_counted_once_they_are_final(spark, scratch):
@@ -122,22 +147,20 @@ def test_streams_restart_without_loss_or_duplicates(spark, small, scratch):
     assert rows(late) == rows(monitoring.late_listings(spark, small))
 
 
-def test_latest_scores_stream_keeps_latest_capture(spark, small, scratch):
-    from marquee.plans import monitoring
-    from marquee.streaming.snapshots import stream_latest_work_scores
-
+@pytest.mark.parametrize(
+    "report", [snapshots.latest_per_work, snapshots.daily_growth, snapshots.rating_changes, snapshots.rating_history]
+)
+def test_snapshot_reports_take_late_rows(spark, small, scratch, report):
     raw = read_table(spark, small, "vote_snapshots")
     landing = os.path.join(scratch, "snaps")
-    # land in two parts, the second holding the earliest captures (arriving late)
-    ordered = raw.withColumn("_k", F.unix_micros("captured_at"))
-    median = ordered.approxQuantile("_k", [0.5], 0.0)[0]
-    ordered.filter(F.col("_k") >= median).drop("_k").write.mode("append").parquet(landing)
+    # Two of three captures land first; the others arrive late, with some sent again.
+    late = F.pmod("snapshot_id", F.lit(3)) == 0
+    raw.filter(~late).repartition(2).write.mode("append").parquet(landing)
 
     def run():
         stream = streaming.read_landed(spark, landing, raw.schema, files_per_trigger=1)
-        return stream_latest_work_scores(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "ck"))
+        return stream_snapshot_report(spark, stream, report, os.path.join(scratch, "t"), os.path.join(scratch, "ck"))
 
-    run()
-    ordered.filter(F.col("_k") < median).drop("_k").write.mode("append").parquet(landing)
-    got = run()
-    assert rows(got) == rows(monitoring.latest_work_scores(spark, small))
+    assert rows(run()) == rows(report(snapshots.type_snapshots(raw.filter(~late).distinct())))
+    raw.filter(late | (F.col("snapshot_id") < 50)).write.mode("append").parquet(landing)
+    assert rows(run()) == rows(report(snapshots.type_snapshots(raw.distinct())))
