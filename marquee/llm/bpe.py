@@ -26,7 +26,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # A space between two visible characters always begins a word.
 _PIECE_BREAK = re.compile(r"(?<=\S)(?= \S)")
 # Encoded pieces kept per Python worker, to bound its memory.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 # Words of up to this many bytes are merged together, this many at a time.
 SHORT_WORD = 64
 WORDS_AT_ONCE = 20_000
@@ -245,22 +245,23 @@ def encode_and_decode(documents: DataFrame, tokenizer: str, keep_ids: bool = Fal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary)
         for batch in batches:
-            counts, ids_sha, text_sha, all_ids = [], [], [], []
             texts = batch.column("text")
+            # Results are passed on chunk by chunk, so that no task holds the ids of a whole batch.
             for start, stop in text_chunks(texts):
+                counts, ids_sha, text_sha, all_ids = [], [], [], []
                 for ids in codec.encode([t or "" for t in texts[start:stop].to_pylist()]):
                     counts.append(len(ids) // 4)
                     ids_sha.append(hashlib.sha256(ids).hexdigest())
                     text_sha.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
                     if keep_ids:
                         all_ids.append(np.frombuffer(ids, "<i4"))
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), ids_sha, text_sha]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if keep_ids:
-                columns.append(pa.array(all_ids, pa.list_(pa.int32())))
-                names.append("token_ids")
-            columns = [c if isinstance(c, pa.Array) else pa.array(c, pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays(columns, names)
+                columns = [batch.column("doc_id")[start:stop], pa.array(counts, pa.int64())]
+                columns += [pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())]
+                names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+                if keep_ids:
+                    columns.append(pa.array(all_ids, pa.list_(pa.int32())))
+                    names.append("token_ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     schema += ", token_ids array<int>" if keep_ids else ""

@@ -20,14 +20,16 @@ UNKNOWN = "und"
 # Trigrams are hashed to this many buckets, which bounds the model per language.
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
-# Signs that patterns take for word characters, but that are no letters: fractions, raised digits, Roman numerals.
-_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-_NO_LETTERS = re.compile(rf"[\W\d_{re.escape(_SIGNS)}]+")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def trigram_buckets(text: str) -> np.ndarray:
     """Buckets of all letter trigrams; other characters count as one word break."""
-    letters = f" {_NO_LETTERS.sub(' ', text).strip()} ".lower()
+    letters = _NO_LETTERS.sub(" ", text)
+    # Patterns take fractions, raised digits and Roman numerals for word characters.
+    if signs := [c for c in set(letters) if c != " " and not c.isalpha()]:
+        letters = re.sub(f"[ {re.escape(''.join(signs))}]+", " ", letters)
+    letters = f" {letters.strip()} ".lower()
     codes = np.frombuffer(letters.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     if len(codes) < 3:
         return np.zeros(0, np.int64)
