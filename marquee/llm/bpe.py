@@ -27,6 +27,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _PIECE_BREAK = re.compile(r"(?<=\S)(?= \S)")
 # Encoded pieces kept per Python worker, to bound its memory.
 REMEMBERED_PIECES = 200_000
+# Texts are encoded together up to this many bytes, which bounds the pieces held at a time.
+ENCODED_BYTES = 1 << 20
 # Words of up to this many bytes are merged together, this many at a time.
 SHORT_WORD = 64
 WORDS_AT_ONCE = 20_000
@@ -247,7 +249,7 @@ def encode_and_decode(documents: DataFrame, tokenizer: str, keep_ids: bool = Fal
         for batch in batches:
             texts = batch.column("text")
             # Results are passed on chunk by chunk, so that no task holds the ids of a whole batch.
-            for start, stop in text_chunks(texts):
+            for start, stop in text_chunks(texts, ENCODED_BYTES):
                 counts, ids_sha, text_sha, all_ids = [], [], [], []
                 for ids in codec.encode([t or "" for t in texts[start:stop].to_pylist()]):
                     counts.append(len(ids) // 4)

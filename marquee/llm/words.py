@@ -33,13 +33,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose texts hold about ``CHUNK_BYTES`` together, at least one row each."""
+def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts hold about ``size`` bytes together, at least one row each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield start, stop
         start = stop
 
