@@ -129,7 +129,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for some in texts:
             yield pd.DataFrame([model.predict(t) for t in some], columns=["lang_pred", "score"])
 
-    predict = F.pandas_udf(run, "lang_pred string, score double")
+    # A later filter on the result would otherwise be moved below this step and predict everything once more.
+    predict = F.pandas_udf(run, "lang_pred string, score double").asNondeterministic()
     return documents.withColumn("_p", predict("text")).select(
         *documents.columns, F.col("_p.lang_pred"), F.col("_p.score")
     )
