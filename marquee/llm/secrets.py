@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common_words import ALL_COMMON_WORDS
+from marquee.llm.secret_examples import invented_findings
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{20,}={0,2}")
 CREDENTIAL_NAME = re.compile(
@@ -35,7 +36,7 @@ DICTIONARY = re.compile("|".join(sorted((w for w in ALL_COMMON_WORDS if len(w) >
 NEAR = 32
 FEATURES = [
     "length", "transitions", "digits", "dictionary", "separators", "symbols", "test_path", "assigned", "quoted",
-    "credential", "harmless",
+    "credential", "harmless", "stands_in",
 ]
 # At most this many labelled findings of each kind train the forest, chosen by a hash.
 TRAINING_ROWS = 20_000
@@ -88,7 +89,8 @@ def describe(text: str, start: int, stop: int, path: str | None, named: bool = F
         float(named or bool(ASSIGNED.search(before))),
         float(quoted),
         float(named or bool(CREDENTIAL_NAME.search(before))),
-        float(bool(HARMLESS_NAME.search(before + " " + after) or stands_in)),
+        float(bool(HARMLESS_NAME.search(before + " " + after))),
+        float(bool(stands_in)),
     ]
 
 
@@ -116,55 +118,54 @@ def find_candidates(documents: DataFrame, path: str | None = "source") -> DataFr
     return texts.mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
-def label_findings(candidates: DataFrame) -> DataFrame:
-    """Add ``label``: 1 or 0 where the surroundings settle what a candidate is, else null.
+def describe_examples(examples: DataFrame) -> DataFrame:
+    """The features of every candidate in labelled texts, and ``label``: 1 for the credential, else 0.
 
-    A value that is assigned to a credential's name and has digits or symbols,
-    or is one quoted word, is one. Other values of dictionary words without
-    digits, addresses and paths are not, nor is anything called an example or a
-    checksum, or a variable that stands for the value.
+    ``examples`` has ``text``, ``source`` and ``secret``, the credential in the
+    text or null if it holds none. Null texts are skipped.
     """
-    named = (F.col("assigned") == 1) & (F.col("credential") == 1) & (F.col("harmless") == 0)
-    plain = (F.col("digits") == 0) & (F.col("credential") == 0)
-    other = plain | (F.col("harmless") == 1) | ((F.col("separators") > 0.1) & ~named)
-    telling = (F.col("digits") > 0.1) | (F.col("symbols") > 0) | ((F.col("quoted") == 1) & (F.col("separators") <= 0.1))
-    return candidates.withColumn("label", F.when(named & telling, 1.0).when(other, 0.0))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = [
+                (*describe(text, start, stop, where, named), float(text[start:stop] == secret))
+                for text, where, secret in zip(frame["text"], frame["source"], frame["secret"])
+                for start, stop, named in find_spans(text)
+            ]
+            yield pd.DataFrame(rows, columns=[*FEATURES, "label"])
+
+    schema = ", ".join(f"{name} double" for name in [*FEATURES, "label"])
+    return examples.select("text", "source", "secret").dropna(subset=["text"]).mapInPandas(run, schema)
 
 
 def keep_secrets(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The candidates that a forest trained on ``labelled`` takes for secrets, with its ``score``.
+    """The candidates that a forest trained on ``labelled`` takes for secrets, with its ``score`` (0.5 to 1).
 
-    Candidates with a ``label`` of 1 are settled: they stay with score 1, however
-    rare their length and characters are among the others. ``labelled`` has the features and ``label``; rows with a null label are
-    skipped. If it lacks findings of either kind there is nothing to learn, and
-    the candidates assigned to a credential's name are returned with score 1.
+    ``labelled`` has the features and ``label`` (1 or 0); rows with a null label
+    are skipped. It must hold findings of both kinds.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     labelled = labelled.filter("label is not null").select(*FEATURES, "label")
     order = F.xxhash64(*FEATURES)
     kinds = [labelled.filter(F.col("label") == k).orderBy(order).limit(TRAINING_ROWS) for k in (0.0, 1.0)]
-    training = kinds[0].union(kinds[1]).checkpoint()
-    if training.select("label").distinct().count() < 2:
-        found = candidates.filter("assigned = 1 and credential = 1 and harmless = 0").withColumn("score", F.lit(1.0))
-    else:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(assembler.transform(training))
-        scored = forest.transform(assembler.transform(candidates))
-        found = scored.withColumn(
-            "score", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1])
-        ).filter("score >= 0.5")
-    return found.select("doc_id", "start", F.col("length").cast("int").alias("length"), "score")
-
-
-def scan_secrets(documents: DataFrame) -> DataFrame:
+    training = assembler.transform(kinds[0].union(kinds[1]).coalesce(1)).checkpoint()
+    forest = RandomForestClassifier(numTrees=40, maxDepth=9, seed=7).fit(training)
+    scored = forest.transform(assembler.transform(candidates)).withColumn("score", vector_to_array("probability")[1])
+    return scored.filter("score >= 0.5").select("doc_id", "start", F.col("length").cast("int").alias("length"), "score")
+
+
+def scan_secrets(documents: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """``doc_id, start, length, score`` of every secret in the texts.
 
     Candidates are values of any length and characters that are assigned to a
-    credential's name, and other unbroken strings of 20 characters or more. The
-    forest learns from those whose surroundings settle them and decides about
-    the rest. Texts without secrets have no row.
+    credential's name, and other unbroken strings of 20 characters or more. A
+    forest trained on ``examples`` (see ``describe_examples``; invented ones by
+    default) decides about each of them. Texts without secrets have no row, nor
+    has an empty table.
     """
-    candidates = label_findings(find_candidates(documents)).checkpoint()
-    return keep_secrets(candidates, candidates)
+    if examples is None:
+        examples = invented_findings(documents.sparkSession)
+    return keep_secrets(find_candidates(documents), describe_examples(examples))
 
 
 def redact_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:

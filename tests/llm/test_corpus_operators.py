@@ -17,9 +17,10 @@ from marquee.llm.mixing import mix_sources
 from marquee.llm.ngram_join import link_similar
 from marquee.llm.quality import judge_quality
 from marquee.llm.repeated_passages import WINDOW, remove_repeated_passages
-from marquee.llm.secrets import redact_secrets, scan_secrets
+from marquee.llm.secret_examples import invented_findings
+from marquee.llm.secrets import describe_examples, find_candidates, keep_secrets, redact_secrets, scan_secrets
 from marquee.llm.url_rules import judge_urls
-from marquee.llm.vector_search import nearest_vectors
+from marquee.llm.vector_search import MultiIndex, nearest_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -179,6 +180,16 @@ def test_named_secrets_of_any_length_and_characters(spark):
     assert [clean[i] for i in range(n)] == [texts[i].replace(s, "[SECRET]") for i, s in enumerate(secrets.values())]
 
 
+def test_secrets_among_unseen_findings(spark):
+    training = describe_examples(invented_findings(spark))
+    rows = invented_findings(spark, rows=2_000, seed=99).collect()
+    data = spark.createDataFrame([(i, r.text, r.source) for i, r in enumerate(rows)], "doc_id int, text string, source string")
+    found = keep_secrets(find_candidates(data), training).collect()
+    right = sum(rows[r.doc_id].text[r.start : r.start + r.length] == rows[r.doc_id].secret for r in found)
+    assert right >= 0.95 * len(found)
+    assert right >= 0.95 * sum(r.secret is not None for r in rows)
+
+
 def test_overlapping_secrets_are_replaced_as_one(spark):
     data = spark.createDataFrame([(1, "ab cdef gh ij")], "doc_id bigint, text string")
     found = spark.createDataFrame([(1, 3, 7), (1, 5, 2), (1, 11, 2)], "doc_id bigint, start int, length int")
@@ -201,14 +212,15 @@ def test_url_rules(spark):
     assert all((r.rule, r.verdict) == urls[r.url] for r in got)
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_nearest_vectors_equal_brute_force(spark, exact):
     rnd = np.random.default_rng(1)
     vectors = rnd.normal(size=(400, 8))
     vectors[50:90] = vectors[50]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, [None] * 8), (404, [])]
     data = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
-    got = nearest_vectors(data, data.filter("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect()
+    got = nearest_vectors(data, data.filter("vec_id % 50 = 0"), 5, exact=exact).orderBy("query_id", "rank").collect()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     for q in range(0, 400, 50):
         scores = (units @ units[q]).round(12)
@@ -218,6 +230,25 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(got) == 40
 
 
+def test_nearest_vectors_without_comparing_all(spark):
+    # Invented vectors without clusters, the hardest case.
+    vectors = np.random.default_rng(4).normal(size=(12_000, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = MultiIndex(units, len(units))
+    left, right = index.distances(units)
+    np.add.at(index.sizes, (left.argmin(axis=1), right.argmin(axis=1)), 1)
+    visited = [index.sizes.ravel()[index.cells(left[q], right[q], None)].sum() for q in range(0, 12_000, 300)]
+    assert max(visited) < 0.8 * len(units)
+    data = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+    queries = data.filter("vec_id % 300 = 0")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(data, queries, 5).collect()}
+    scores = units[::300] @ units.T
+    scores[np.arange(40), np.arange(0, 12_000, 300)] = -2
+    true = {(300 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:5]}
+    assert len(found) == len(true) == 200 and len(found & true) >= 180
+    assert nearest_vectors(data.limit(0), queries).count() == 0
+
+
 def test_main_text(spark):
     # Made-up page.
     page = (
