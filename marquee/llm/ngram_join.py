@@ -51,7 +51,7 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
     """Upper size and greatest difference D of linked sets, for each class up to ``largest``."""
     classes, top = [], 0
     while top < largest:
-        top = max(top + 1, int(top * max(1.4, 110 / percent)))
+        top = max(top + 1, int(top * max(2.0, 110 / percent)))
         while not classes and (100 - percent) * 2 * (top + 1) < 100 + percent:
             top += 1
         classes.append((top, (100 - percent) * 2 * top // (100 + percent)))
@@ -197,6 +197,8 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
         texts.join(pairs, "doc_id")
         .groupBy("hub", "t1", "t2")
         .applyInPandas(_verify(words, percent), "a bigint, b bigint")
+        # Read more than once below; the texts are to be shuffled and verified only once.
+        .checkpoint()
     )
     components = connected_groups(links)
     named = (
