@@ -38,6 +38,29 @@ def explode_cast(
     return rows.filter(is_credit("actor", marker)).select("row_id", "pos", "title", "actor", *keep)
 
 
+def director_star_pairs(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``row_id, title, director, star`` once per listing that credits two people in these roles.
+
+    A cast text names its directors before the first piece that holds a pipe and
+    its stars after it. Without such a piece, or with a null text, a listing
+    names no director and has no rows. Pairs are made within a listing, so
+    nothing is joined or shuffled. The ``keep`` columns travel along.
+    """
+    columns = ["row_id", "title", *keep]
+    at = F.array_position(F.transform("_pieces", lambda p: p.contains("|")), True).cast("int")
+    before = F.slice("_pieces", F.lit(1), F.greatest(F.col("_at") - 1, F.lit(0)))
+    after = F.slice("_pieces", F.col("_at") + 1, F.size("_pieces"))
+    split = listings.select(*columns, cast_pieces("stars").alias("_pieces")).withColumn("_at", at).filter("_at > 0")
+    directed = split.select(
+        *columns,
+        F.explode(F.array_distinct(F.filter(before, lambda p: is_credit(p)))).alias("director"),
+        F.array_distinct(F.filter(after, lambda p: is_credit(p))).alias("_stars"),
+    )
+    return directed.select("row_id", "title", "director", F.explode("_stars").alias("star"), *keep).filter(
+        F.col("director") != F.col("star")
+    )
+
+
 def distinct_credits(credits: DataFrame) -> DataFrame:
     """One row per (title, actor): ``listings`` = distinct listings crediting the pair.
 

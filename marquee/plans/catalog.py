@@ -252,6 +252,17 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def director_star_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per director and star credited together: titles, listings, rated listings and their mean rating."""
+    clean = clean_listings(spark, data_dir, CORE_COLUMNS + ("stars",))
+    return cast.director_star_pairs(clean, keep=("rating",)).groupBy("director", "star").agg(
+        F.countDistinct("title").alias("titles"),
+        F.count(F.lit(1)).alias("listings"),
+        F.count("rating").alias("rated_listings"),
+        exact_mean("rating").alias("avg_rating"),
+    )
+
+
 def actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: titles, listings, rated listings, mean rating and year span.
 

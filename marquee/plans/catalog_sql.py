@@ -343,6 +343,21 @@ GENRE_YEAR_TRENDS_SQL = _with(CLEAN_CTE, WORKS_CTE) + f"""
 SELECT genre, type, year, count(*) AS works, {_mean('rating')} AS avg_rating
 FROM work_genres GROUP BY genre, type, year"""
 
+DIRECTOR_STAR_TEAMS_SQL = _with(CLEAN_CTE, CAST_CTE) + f"""
+, bars AS (
+  SELECT row_id, min(pos) AS bar FROM (
+    SELECT row_id, generate_subscripts(parts, 1) - 1 AS pos, unnest(parts) AS piece FROM cast_split
+  ) WHERE contains(piece, '|') GROUP BY row_id
+),
+teams AS (
+  SELECT DISTINCT row_id, d.actor AS director, s.actor AS star
+  FROM bars JOIN credits d USING (row_id) JOIN credits s USING (row_id)
+  WHERE d.pos < bar AND s.pos > bar AND d.actor <> s.actor
+)
+SELECT director, star, count(DISTINCT title) AS titles, count(*) AS listings, count(rating) AS rated_listings,
+       CASE WHEN count(rating) > 0 THEN {_mean('rating')} END AS avg_rating
+FROM teams JOIN clean USING (row_id) GROUP BY director, star"""
+
 ACTOR_PROFILE_SQL = _with(CLEAN_CTE, CAST_CTE) + f"""
 , actor_rows AS (
   SELECT DISTINCT c.row_id, c.actor, k.title, k.rating, k.year

@@ -46,6 +46,7 @@ CASES = [
     ("genre_cooccurrence", catalog_sql.GENRE_COOCCURRENCE_SQL),
     ("genre_type_rollup", catalog_sql.GENRE_TYPE_ROLLUP_SQL),
     ("genre_year_trends", catalog_sql.GENRE_YEAR_TRENDS_SQL),
+    ("director_star_teams", catalog_sql.DIRECTOR_STAR_TEAMS_SQL),
     ("actor_profile", catalog_sql.ACTOR_PROFILE_SQL),
     ("top_actors_by_genre", catalog_sql.TOP_ACTORS_BY_GENRE_SQL),
     ("top_collaborators_per_actor", catalog_sql.TOP_COLLABORATORS_PER_ACTOR_SQL),
