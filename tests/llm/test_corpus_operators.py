@@ -20,7 +20,7 @@ from marquee.llm.repeated_passages import WINDOW, remove_repeated_passages
 from marquee.llm.secret_examples import invented_findings
 from marquee.llm.secrets import describe_examples, find_candidates, keep_secrets, redact_secrets, scan_secrets
 from marquee.llm.url_rules import judge_urls
-from marquee.llm.vector_search import MultiIndex, nearest_vectors
+from marquee.llm.vector_search import MIN_REGIONS, REGION_ROWS, MultiIndex, nearest_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -249,6 +249,20 @@ def test_nearest_vectors_without_comparing_all(spark):
     assert nearest_vectors(data.limit(0), queries).count() == 0
 
 
+def test_regions_of_a_search_stay_few_and_even():
+    # Invented vectors; one cell holds nearly all entries.
+    index = MultiIndex(np.random.default_rng(6).normal(size=(500, 8)), 50_000)
+    index.sizes[:] = 10
+    index.sizes[3, 4] = 50_000
+    n, first, last = index.regions()
+    hot = 3 * index.sizes.shape[1] + 4
+    assert n == MIN_REGIONS
+    assert first[0] == 0 and last[-1] == index.sizes.size - 1 and (first[1:] - last[:-1] <= 1).all()
+    assert ((first <= hot) & (hot <= last)).sum() >= n - 2
+    index.sizes *= 100
+    assert index.regions()[0] == -(-index.sizes.sum() // REGION_ROWS)
+
+
 def test_main_text(spark):
     # Made-up page.
     page = (
