@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from marquee.operators import words
 from marquee.plans import catalog, monitoring
 
 
@@ -69,3 +70,10 @@ def test_copies_merge_with_a_hash_aggregate(spark, data_root):
 def test_works_are_ranked_with_one_shuffle(spark, data_root):
     plan = _plan(catalog.deduplicate_works(spark, os.path.join(data_root, "sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_description_words_shuffle_only_counts(spark):
+    listings = spark.createDataFrame([(1, "Rain, rain and ice"), (2, "ice"), (3, None)], "row_id long, description string")
+    counts = words.description_word_frequency(listings)
+    assert _plan(counts).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in counts.collect()] == [("ice", 2, 2), ("rain", 2, 1)]
