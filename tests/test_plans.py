@@ -9,7 +9,9 @@ import re
 import pytest
 
 from marquee.operators import words
+from marquee.operators.csv_types import infer_types
 from marquee.plans import catalog, monitoring
+from marquee.sources.catalog_csv import read_catalog_csv, read_named_fields
 
 
 def _plan(df) -> str:
@@ -77,3 +79,9 @@ def test_description_words_shuffle_only_counts(spark):
     counts = words.description_word_frequency(listings)
     assert _plan(counts).count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in counts.collect()] == [("ice", 2, 2), ("rain", 2, 1)]
+
+
+def test_csv_bodies_are_dealt_by_size(spark):
+    files = spark.createDataFrame([(1, "a,b\n1,2\n")], "file_id long, body string")
+    for parsed in (read_catalog_csv(files), read_named_fields(files), infer_types(files)):
+        assert "REBALANCE" in _plan(parsed)
