@@ -50,6 +50,18 @@ def test_incremental_catalog_load_resumes(spark, few, scratch):
     assert rows(incremental.load_catalog_incrementally(spark, few, target, state)) == rows(want)
 
 
+def test_a_backlog_is_read_batch_by_batch(spark, few, scratch, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return clean_catalog(rows)
+
+    monkeypatch.setattr(incremental, "clean_catalog", note_plan)
+    incremental.load_catalog_incrementally(spark, few, f"{scratch}/catalog", f"{scratch}/state", stop_after=2)
+    assert all("PartitionFilters: [isnotnull(batch_id" in plan for plan in plans[:2])
+
+
 def test_upsert_works_resumes_and_equals_deduplication(spark, few, scratch):
     want = rows(deduplicate_works(clean_catalog(few)))
     part = incremental.upsert_works_incrementally(spark, few, scratch, stop_after=9)
