@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from marquee.llm.conversation_trie import build_prefix_tree, medians_first
-from marquee.llm.line_runs import drop_shared_lines
+from marquee.llm.line_runs import LineRuns, drop_shared_lines
 from marquee.llm.spelling import group_spellings, signatures
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -69,6 +69,17 @@ def test_runs_leave_no_tables_behind(spark):
     assert {t.name for t in spark.catalog.listTables()} == before
 
 
+def test_a_run_has_one_file_for_each_shuffle_partition_at_most(spark, scratch):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "unhex(hex(id % 1000)) AS key").repartition(40)
+    runs = LineRuns(spark, scratch, min_documents=3)
+    for batch in range(3):
+        runs.add(rows.filter(f"doc_id % 3 = {batch}"))
+        files = spark.table(runs.levels[-1][-1]).inputFiles()
+        assert 0 < len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [(r.n, r.last % 1000) for r in runs.frequent().orderBy("last").collect()] == [(3, i) for i in range(1000)]
+    runs.close()
+
+
 def _one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
