@@ -10,6 +10,7 @@ import pytest
 
 from marquee.operators import words
 from marquee.operators.csv_types import infer_types
+from marquee.operators.similar import similar_movies
 from marquee.plans import catalog, monitoring
 from marquee.sources.catalog_csv import read_catalog_csv, read_named_fields
 
@@ -85,3 +86,10 @@ def test_csv_bodies_are_dealt_by_size(spark):
     files = spark.createDataFrame([(1, "a,b\n1,2\n")], "file_id long, body string")
     for parsed in (read_catalog_csv(files), read_named_fields(files), infer_types(files)):
         assert "REBALANCE" in _plan(parsed)
+
+
+def test_pairs_of_movies_are_shuffled_by_one_of_them_only(spark, data_root):
+    columns = ("title", "year", "certificate", "genre", "rating", "description", "stars", "votes")
+    plan = _plan(similar_movies(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001"), columns)))
+    assert "hashpartitioning(row_id#" in plan
+    assert not re.search(r"hashpartitioning\((row_id#\w+, other#|other#\w+, row_id#)", plan)
