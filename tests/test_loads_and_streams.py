@@ -91,6 +91,18 @@ def test_keyed_table_goes_on_after_a_stop(spark, scratch):
     assert rows(table.read(first)) == [("b", 1)]
 
 
+def test_keyed_table_stores_rows_without_a_shuffle_of_its_own(spark, scratch):
+    rows_in = spark.range(1000).selectExpr("id AS k").coalesce(1)
+    table = KeyedTable(spark, scratch, ["k"], parts=4)
+    spark.sparkContext.setJobGroup("store", "store")
+    table.replace(1, range(4), rows_in)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("store")]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert table.read(rows_in).count() == 1000
+
+
 def test_days_are_counted_once_they_are_final(spark, scratch):
     empty = spark.createDataFrame([], LISTINGS_SCHEMA)
     landing = os.path.join(scratch, "landing")
