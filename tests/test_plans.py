@@ -88,6 +88,12 @@ def test_csv_bodies_are_dealt_by_size(spark):
         assert "REBALANCE" in _plan(parsed)
 
 
+def test_csv_files_are_taken_from_a_batch_one_by_one(spark):
+    files = spark.createDataFrame([(1, "a,b\n1,2\n")], "file_id long, body string")
+    for parsed in (read_catalog_csv(files), read_named_fields(files), infer_types(files)):
+        assert "MapInArrow" in _plan(parsed) and "MapInPandas" not in _plan(parsed)
+
+
 def test_pairs_of_movies_are_shuffled_by_one_of_them_only(spark, data_root):
     columns = ("title", "year", "certificate", "genre", "rating", "description", "stars", "votes")
     plan = _plan(similar_movies(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001"), columns)))
