@@ -9,6 +9,7 @@ import re
 import pytest
 
 from marquee.operators import words
+from marquee.operators.cast import collaboration_pairs
 from marquee.operators.csv_types import infer_types
 from marquee.operators.similar import similar_movies
 from marquee.plans import catalog, monitoring
@@ -94,6 +95,14 @@ def test_csv_files_are_taken_from_a_batch_one_by_one(spark):
         assert "MapInArrow" in _plan(parsed) and "MapInPandas" not in _plan(parsed)
 
 
+def test_pairs_of_actors_are_dealt_before_they_are_counted(spark):
+    rows = [(1, "M", "['Ann Lee', 'Bo Diaz']"), (2, "N", "['Ann Lee', 'Bo Diaz']")]
+    pairs = collaboration_pairs(spark.createDataFrame(rows, "row_id long, title string, stars string"))
+    dealt = re.findall(r"hashpartitioning\(Actor1#\d+, Actor2#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(pairs))
+    assert dealt and {*dealt} == {spark.conf.get("spark.sql.shuffle.partitions")}
+    assert [tuple(r) for r in pairs.collect()] == [("Ann Lee", "Bo Diaz", 2)]
+
+
 def test_pairs_of_movies_are_shuffled_by_one_of_them_only(spark, data_root):
     columns = ("title", "year", "certificate", "genre", "rating", "description", "stars", "votes")
     plan = _plan(similar_movies(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001"), columns)))
