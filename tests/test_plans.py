@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from marquee.operators import words
+from marquee.operators import learn, words
 from marquee.operators.cast import collaboration_pairs
 from marquee.operators.csv_types import infer_types
 from marquee.operators.similar import similar_movies
@@ -108,3 +108,18 @@ def test_pairs_of_movies_are_shuffled_by_one_of_them_only(spark, data_root):
     plan = _plan(similar_movies(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001"), columns)))
     assert "hashpartitioning(row_id#" in plan
     assert not re.search(r"hashpartitioning\((row_id#\w+, other#|other#\w+, row_id#)", plan)
+
+
+def test_training_rows_are_dealt_by_number(spark, data_root, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Fitted(rows.count(), rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(learn.Pipeline, "fit", fit)
+    monkeypatch.setattr(learn, "ROWS_PER_TASK", 20)
+    with pytest.raises(Fitted) as seen:
+        learn.predict_rating(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001")))
+    rows, tasks = seen.value.args
+    assert tasks == -(-rows // 20) > 1
