@@ -10,10 +10,12 @@ import pytest
 
 from marquee.operators import learn, words
 from marquee.operators.cast import collaboration_pairs
+from marquee.operators.cleaning import clean_catalog
 from marquee.operators.csv_types import infer_types
 from marquee.operators.similar import similar_movies
 from marquee.plans import catalog, monitoring
 from marquee.sources.catalog_csv import read_catalog_csv, read_named_fields
+from tests.fixtures import RAW_SCHEMA, SMALL, listing, raw_rows
 
 
 def _plan(df) -> str:
@@ -103,14 +105,13 @@ def test_pairs_of_actors_are_dealt_before_they_are_counted(spark):
     assert [tuple(r) for r in pairs.collect()] == [("Ann Lee", "Bo Diaz", 2)]
 
 
-def test_pairs_of_movies_are_shuffled_by_one_of_them_only(spark, data_root):
-    columns = ("title", "year", "certificate", "genre", "rating", "description", "stars", "votes")
-    plan = _plan(similar_movies(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001"), columns)))
+def test_pairs_of_movies_are_shuffled_by_one_of_them_only(spark):
+    plan = _plan(similar_movies(clean_catalog(spark.createDataFrame(raw_rows(SMALL), RAW_SCHEMA))))
     assert "hashpartitioning(row_id#" in plan
     assert not re.search(r"hashpartitioning\((row_id#\w+, other#|other#\w+, row_id#)", plan)
 
 
-def test_training_rows_are_dealt_by_number(spark, data_root, monkeypatch):
+def test_training_rows_are_dealt_by_number(spark, monkeypatch):
     class Fitted(Exception):
         pass
 
@@ -120,6 +121,6 @@ def test_training_rows_are_dealt_by_number(spark, data_root, monkeypatch):
     monkeypatch.setattr(learn.Pipeline, "fit", fit)
     monkeypatch.setattr(learn, "ROWS_PER_TASK", 20)
     with pytest.raises(Fitted) as seen:
-        learn.predict_rating(catalog.clean_listings(spark, os.path.join(data_root, "sf0.001")))
-    rows, tasks = seen.value.args
-    assert tasks == -(-rows // 20) > 1
+        rows = raw_rows([listing(i) for i in range(100)])
+        learn.predict_rating(clean_catalog(spark.createDataFrame(rows, RAW_SCHEMA)))
+    assert seen.value.args == (90, 5)
